@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,17 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must land files or cut lineage write below this folder, which on a cluster is a
-    shared file system every executor can reach. It is read from the session and never
-    invented here; a session without it is a configuration error.
+    shared file system every executor can reach. It is read from the session. Only a local
+    session (``local[...]`` master, one machine) without the setting gets a fresh private folder;
+    on a cluster a missing setting is a configuration error.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
-            "before running jobs that write intermediate or output files"
-        )
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
+                "before running jobs that write intermediate or output files")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -51,5 +54,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
+    root = checkpoint_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
