@@ -144,3 +144,10 @@ def upsert_comments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     again = _stored_comments(raw)
     final = merge_into_generation(spark, f"{folder}/gen-1", again, ["id"], comment_version_order(), f"{folder}/gen-2")
     return final.select("id", "post_id", "author", "body", "score", "comment_date", "parent_id", "is_submitter")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+QUARANTINE_SQL = """
+SELECT id, landed_at, CASE WHEN id IS NULL THEN 'null_id' WHEN id = '' THEN 'empty_id' ELSE 'bad_id_chars' END AS reason
+FROM thread_docs WHERE id IS NULL OR id = '' OR contains(id, '/') OR contains(id, chr(92))"""

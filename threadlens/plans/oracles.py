@@ -4,4 +4,49 @@ The statements live beside each job's code; this module only collects them."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from threadlens.plans import assembly as _a
+from threadlens.plans import discovery as _d
+from threadlens.plans import engagement as _e
+from threadlens.plans import ingest as _i
+from threadlens.plans import sentiment_reports as _s
+
+ORACLE_SQL: dict[str, str] = {
+    "comment_sentiment_labels": _s.COMMENT_LABELS_SQL,
+    "community_sentiment_counts": _s.COMMUNITY_SENTIMENT_COUNTS_SQL,
+    "daily_community_sentiment": _s.DAILY_COMMUNITY_SENTIMENT_SQL,
+    "post_sentiment_labels": _s.POST_SENTIMENT_LABELS_SQL,
+    "post_topic_categories": _s.POST_TOPIC_CATEGORIES_SQL,
+    "post_sentiment_summary": _s.POST_SENTIMENT_SUMMARY_SQL,
+    "category_sentiment": _s.CATEGORY_SENTIMENT_SQL,
+    "submitter_sentiment": _s.SUBMITTER_SENTIMENT_SQL,
+    "author_activity_summary": _e.AUTHOR_ACTIVITY_SQL,
+    "top_authors_per_community": _e.TOP_AUTHORS_SQL,
+    "top_comments_per_post": _e.TOP_COMMENTS_SQL,
+    "most_discussed_posts": _e.MOST_DISCUSSED_SQL,
+    "comment_count_discrepancy": _e.COMMENT_COUNT_DISCREPANCY_SQL,
+    "hourly_comment_volume": _e.HOURLY_COMMENT_VOLUME_SQL,
+    "first_reply_latency": _e.FIRST_REPLY_LATENCY_SQL,
+    "late_comment_share": _e.LATE_COMMENT_SHARE_SQL,
+    "deleted_content_share": _e.DELETED_CONTENT_SHARE_SQL,
+    "reply_interactions": _e.REPLY_INTERACTIONS_SQL,
+    "orphan_comments": _e.ORPHAN_COMMENTS_SQL,
+    "latest_posts_per_community": _e.LATEST_POSTS_SQL,
+    "posts_in_manifest": _e.POSTS_IN_MANIFEST_SQL,
+    "manifest_coverage": _e.MANIFEST_COVERAGE_SQL,
+    "communities_min_subscribers": _d.MIN_SUBSCRIBERS_SQL,
+    "quality_communities": _d.QUALITY_COMMUNITIES_SQL,
+    "community_categories": _d.COMMUNITY_CATEGORIES_SQL,
+    "name_search_candidates": _d.NAME_SEARCH_SQL,
+    "text_search_candidates": _d.TEXT_SEARCH_SQL,
+    "search_with_fallback": _d.SEARCH_WITH_FALLBACK_SQL,
+    "topic_community_scores": _d.TOPIC_COMMUNITY_SCORES_SQL,
+    "category_buckets": _d.CATEGORY_BUCKETS_SQL,
+    "discover_topic_communities": _d.DISCOVER_SQL,
+    "names_by_category": _d.NAMES_BY_CATEGORY_SQL,
+    "write_topic_manifests": _d.TOPIC_MANIFESTS_SQL,
+    "community_activity_scores": _d.ACTIVITY_SCORES_SQL,
+    "recent_post_gaps": _d.RECENT_POST_GAPS_SQL,
+    "active_quality_communities": _d.ACTIVE_QUALITY_SQL,
+    "read_manifest_names": _a.MANIFEST_NAMES_SQL,
+    "quarantine_bad_thread_docs": _i.QUARANTINE_SQL,
+}

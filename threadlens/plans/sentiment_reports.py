@@ -14,6 +14,7 @@ from threadlens.functions.times import timestamp_utc_day
 from threadlens.operators.dedupe import current_comments, current_posts
 from threadlens.operators.sentiment import classify_sentiment
 from threadlens.operators.threads import comments_table
+from threadlens.plans.sqlparts import CURRENT_COMMENTS, CURRENT_POSTS, LANDED_COMMENTS, category_sql, sentiment_sql
 from threadlens.sources.tables import read_table
 
 
@@ -114,3 +115,54 @@ def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float
     counts = sample.groupBy("sentiment").agg(F.count(F.lit(1)).alias("sampled"))
     # At most six label rows reach this window.
     return counts.withColumn("share", F.col("sampled") / F.sum("sampled").over(Window.partitionBy()))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+COMMENT_LABELS_SQL = f"""
+SELECT id, {sentiment_sql('body')} AS sentiment, length(body) > 512 AS truncated FROM raw_comments"""
+
+COMMUNITY_SENTIMENT_COUNTS_SQL = f"""
+WITH {LANDED_COMMENTS}
+SELECT community, {sentiment_sql('comment_body')} AS sentiment, count(*) AS comments FROM landed GROUP BY ALL"""
+
+DAILY_COMMUNITY_SENTIMENT_SQL = f"""
+WITH {LANDED_COMMENTS}
+SELECT community, CAST(to_timestamp(floor(created_utc)) AT TIME ZONE 'UTC' AS DATE) AS day,
+       {sentiment_sql('comment_body')} AS sentiment, count(*) AS comments
+FROM landed GROUP BY ALL"""
+
+POST_SENTIMENT_LABELS_SQL = f"""
+WITH {CURRENT_POSTS},
+texts AS (SELECT id, community, CASE WHEN title IS NULL AND selftext IS NULL THEN NULL
+                                     ELSE concat_ws(' ', title, selftext) END AS text FROM current_posts)
+SELECT id, community, {sentiment_sql('text')} AS sentiment FROM texts"""
+
+POST_TOPIC_CATEGORIES_SQL = f"""
+WITH {CURRENT_POSTS}
+SELECT id, community, {category_sql('title', 'selftext')} AS category FROM current_posts"""
+
+LABELLED = f"""labelled AS (SELECT *, {sentiment_sql('body')} AS sentiment FROM current_comments)"""
+
+POST_SENTIMENT_SUMMARY_SQL = f"""
+WITH {CURRENT_COMMENTS}, {LABELLED}
+SELECT post_id, count(*) AS total,
+  count(*) FILTER (WHERE sentiment = 'très positif') AS very_positive,
+  count(*) FILTER (WHERE sentiment = 'positif') AS positive,
+  count(*) FILTER (WHERE sentiment = 'neutre') AS neutre,
+  count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+  count(*) FILTER (WHERE sentiment = 'négatif') AS negative,
+  count(*) FILTER (WHERE sentiment = 'très négatif') AS very_negative
+FROM labelled WHERE post_id IS NOT NULL GROUP BY post_id"""
+
+CATEGORY_SENTIMENT_SQL = f"""
+WITH {CURRENT_COMMENTS}, {CURRENT_POSTS}, {LABELLED},
+cats AS (SELECT display_name, {category_sql('display_name', 'public_description')} AS category FROM communities)
+SELECT k.category, l.sentiment, count(*) AS comments
+FROM labelled l JOIN current_posts p ON l.post_id = p.id JOIN cats k ON p.community = k.display_name
+GROUP BY ALL"""
+
+SUBMITTER_SENTIMENT_SQL = f"""
+WITH {CURRENT_COMMENTS}, {LABELLED},
+counts AS (SELECT is_submitter, sentiment, count(*) AS comments FROM labelled GROUP BY ALL)
+SELECT is_submitter, sentiment, comments, comments / sum(comments) OVER (PARTITION BY is_submitter) AS share FROM counts"""
