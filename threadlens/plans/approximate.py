@@ -70,3 +70,27 @@ def community_commenter_overlap(spark: SparkSession, data_dir: str, k: int = 5,
 def approx_community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of sizeable communities with strongly overlapping commenters (MinHash candidates)."""
     return overlap.approximate_overlap_pairs(_incidence(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what the exact jobs above return.
+
+COMMENTER_OVERLAP_SQL = """
+WITH post_groups AS (SELECT DISTINCT id AS post_id, community FROM raw_posts WHERE id IS NOT NULL AND community IS NOT NULL),
+inc AS (SELECT DISTINCT g.community, c.author FROM raw_comments c JOIN post_groups g ON c.post_id = g.post_id
+        WHERE c.author IS NOT NULL),
+sizes AS (SELECT community, count(*) AS n FROM inc GROUP BY community),
+pairs AS (SELECT a.community AS a, b.community AS b, count(*) AS shared FROM inc a JOIN inc b
+          ON a.author = b.author AND a.community <> b.community GROUP BY ALL),
+scored AS (SELECT p.a, p.b, p.shared, p.shared / (sa.n + sb.n - p.shared) AS jaccard
+           FROM pairs p JOIN sizes sa ON sa.community = p.a JOIN sizes sb ON sb.community = p.b)
+SELECT * FROM (SELECT a AS community, CAST(row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, b) AS INT) AS rank,
+                      b AS other, shared, jaccard FROM scored) WHERE rank <= 5"""
+
+SIMILAR_COMMUNITIES_SQL = """
+WITH v AS (SELECT display_name, CAST(embedding AS DOUBLE[]) AS e FROM communities
+           WHERE embedding IS NOT NULL AND list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+pairs AS (SELECT a.display_name, b.display_name AS other,
+                 list_dot_product(a.e, b.e) / (sqrt(list_dot_product(a.e, a.e)) * sqrt(list_dot_product(b.e, b.e))) AS similarity
+          FROM v a JOIN v b ON len(a.e) = len(b.e) AND a.display_name <> b.display_name)
+SELECT * FROM (SELECT display_name, CAST(row_number() OVER (PARTITION BY display_name ORDER BY similarity DESC, other) AS INT) AS rank,
+                      other, similarity FROM pairs) WHERE rank <= 10"""

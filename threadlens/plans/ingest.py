@@ -13,6 +13,7 @@ from threadlens.operators.dedupe import comment_version_order, post_version_orde
 from threadlens.operators.merge import merge_into_generation
 from threadlens.operators.sentiment import classify_sentiment
 from threadlens.operators.threads import comments_table, posts_table
+from threadlens.plans.sqlparts import CURRENT_COMMENTS, CURRENT_POSTS
 from threadlens.schemas import COMMENTS_TABLE, POSTS_TABLE, THREAD
 from threadlens.session import run_folder
 from threadlens.sources.contracts import append_table, conform_to_table, read_table_folder
@@ -151,3 +152,24 @@ def upsert_comments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_SQL = """
 SELECT id, landed_at, CASE WHEN id IS NULL THEN 'null_id' WHEN id = '' THEN 'empty_id' ELSE 'bad_id_chars' END AS reason
 FROM thread_docs WHERE id IS NULL OR id = '' OR contains(id, '/') OR contains(id, chr(92))"""
+
+THREAD_LINES_SQL = "SELECT * EXCLUDE (landed_at) FROM thread_docs"
+
+THREAD_FILES_SQL = """
+SELECT * EXCLUDE (landed_at, _rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) AS _rn FROM thread_docs
+  WHERE id IS NOT NULL AND id <> '' AND NOT contains(id, '/') AND NOT contains(id, chr(92))) WHERE _rn = 1"""
+
+UPSERT_POSTS_SQL = f"""
+WITH {CURRENT_POSTS}
+SELECT id, title, url, score, author, num_comments, selftext, community,
+       to_timestamp(floor(created_utc)) AT TIME ZONE 'UTC' AS post_date FROM current_posts"""
+
+UPSERT_COMMENTS_SQL = f"""
+WITH {CURRENT_COMMENTS}
+SELECT id, post_id, author, body, score, to_timestamp(floor(created_utc)) AT TIME ZONE 'UTC' AS comment_date,
+       parent_id, is_submitter FROM current_comments"""
+
+POSTS_BY_DAY_SQL = """
+SELECT CAST(to_timestamp(floor(created_utc)) AT TIME ZONE 'UTC' AS DATE) AS post_day, count(*) AS posts
+FROM thread_docs WHERE id IS NOT NULL GROUP BY ALL"""

@@ -4,10 +4,12 @@ The statements live beside each job's code; this module only collects them."""
 
 from __future__ import annotations
 
+from threadlens.plans import approximate as _x
 from threadlens.plans import assembly as _a
 from threadlens.plans import discovery as _d
 from threadlens.plans import engagement as _e
 from threadlens.plans import ingest as _i
+from threadlens.plans import replies as _r
 from threadlens.plans import sentiment_reports as _s
 
 ORACLE_SQL: dict[str, str] = {
@@ -49,4 +51,16 @@ ORACLE_SQL: dict[str, str] = {
     "active_quality_communities": _d.ACTIVE_QUALITY_SQL,
     "read_manifest_names": _a.MANIFEST_NAMES_SQL,
     "quarantine_bad_thread_docs": _i.QUARANTINE_SQL,
+    "reply_depth": _r.REPLY_DEPTH_SQL,
+    "thread_shape_stats": _r.THREAD_SHAPE_SQL,
+    "community_commenter_overlap": _x.COMMENTER_OVERLAP_SQL,
+    "similar_communities": _x.SIMILAR_COMMUNITIES_SQL,
+    "threads_for_all_posts": _a.THREADS_FOR_ALL_POSTS_SQL,
+    "assemble_thread_documents": _a.ASSEMBLE_THREAD_DOCUMENTS_SQL,
+    "topic_sentiment_report": _a.TOPIC_SENTIMENT_REPORT_SQL,
+    "export_thread_lines": _i.THREAD_LINES_SQL,
+    "export_thread_files": _i.THREAD_FILES_SQL,
+    "upsert_posts_by_id": _i.UPSERT_POSTS_SQL,
+    "upsert_comments_by_id": _i.UPSERT_COMMENTS_SQL,
+    "write_posts_by_day": _i.POSTS_BY_DAY_SQL,
 }
