@@ -70,7 +70,7 @@ class ModelScorer:
                             results.append((None, math.nan))
                 for i, (label, score) in zip(todo, results):
                     labels[i], scores[i] = label, float(score) if score is not None else math.nan
-                yield pd.DataFrame({"label": labels, "score": scores})
+                yield pd.DataFrame({"label": pd.Series(labels, dtype=object), "score": pd.Series(scores, dtype="float64")})
 
         return F.pandas_udf(score_batches, SCORE_TYPE).asNondeterministic()
 

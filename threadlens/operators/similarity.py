@@ -79,7 +79,7 @@ def exact_neighbours(communities: DataFrame, k: int = 10, block_rows: int = 1024
     vectors = usable_vectors(communities)
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_rows))
-    keyed = vectors.withColumn("_blk", F.pmod(F.xxhash64("display_name"), F.lit(blocks)))
+    keyed = vectors.withColumn("_blk", F.pmod(F.xxhash64("display_name"), F.lit(blocks)).cast("int"))
     others = F.sequence(F.lit(0), F.lit(blocks - 1))
     queries = keyed.select("dim", F.col("_blk").alias("_q"), F.explode(others).alias("_c"), "display_name", "embedding")
     candidates = keyed.select("dim", F.explode(others).alias("_q"), F.col("_blk").alias("_c"), "display_name", "embedding")
@@ -101,8 +101,8 @@ def _assign_kernel(centroids, probes: int):
             v = np.stack(batch["embedding"].to_numpy()).astype(np.float64)
             v = v / np.linalg.norm(v, axis=1, keepdims=True)
             ranked = np.argsort(-(v @ cells.T), axis=1)[:, :probes]
-            yield pd.DataFrame({"display_name": batch["display_name"], "embedding": batch["embedding"],
-                                "home": ranked[:, 0].astype("int32"), "probes": list(ranked.astype("int32"))})
+            yield pd.DataFrame({"display_name": batch["display_name"].astype(object), "embedding": batch["embedding"],
+                                "home": pd.Series(ranked[:, 0], dtype="int32"), "probes": list(ranked.astype("int32"))})
     return assign
 
 

@@ -45,7 +45,8 @@ def _misra_gries(column: str, capacity: int):
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values())}).astype({"count": "int64"})
+        yield pd.DataFrame({"item": pd.Series(list(counters.keys()), dtype=object),
+                            "count": pd.Series(list(counters.values()), dtype="int64")})
     return summarise
 
 

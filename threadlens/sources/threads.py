@@ -57,7 +57,7 @@ def _write_object_files(folder: str):
                 with filesystem.open_output_stream(hidden) as out:
                     out.write(text.encode("utf-8"))
                 filesystem.move(hidden, f"{root}/{post_id}.json")
-            yield pd.DataFrame({"id": batch["id"], "written": True})
+            yield pd.DataFrame({"id": batch["id"].astype(object), "written": pd.Series(True, index=batch.index, dtype=bool)})
     return write_partition
 
 
