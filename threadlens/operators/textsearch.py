@@ -18,11 +18,15 @@ from threadlens.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_bounded
 GRAM = 3
 
 
-def _gram_index(texts: DataFrame, q: int) -> DataFrame:
+def _grams_of_length(k: int):
     length = F.length("_text")
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(length - k + 1, F.lit(0))),
-                         lambda i, k=k: F.struct(F.lit(k).alias("_k"), F.substring("_text", i, k).alias("_g")))
-             for k in range(1, q + 1)]
+    # sequence(1, 0) counts down, so texts shorter than k yield short pieces; they are filtered out.
+    starts = F.sequence(F.lit(1), F.greatest(length - k + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.struct(F.lit(k).alias("_k"), F.substring(F.col("_text"), i, F.lit(k)).alias("_g")))
+
+
+def _gram_index(texts: DataFrame, q: int) -> DataFrame:
+    grams = [_grams_of_length(k) for k in range(1, q + 1)]
     everything = F.array(F.struct(F.lit(0).alias("_k"), F.lit("").alias("_g")))
     all_grams = F.array_distinct(F.filter(F.concat(everything, *grams), lambda s: F.length(s["_g"]) == s["_k"]))
     return texts.select("*", F.explode(all_grams).alias("_gram")).select(
