@@ -16,6 +16,13 @@ def vector_norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def cosine_from_norms(a: Column, b: Column, norm_a: Column, norm_b: Column) -> Column:
+    """Cosine of two vectors whose norms are already known (each side's norm computed once,
+    before pairing): 0 when either norm is 0. Both vectors must be present with equal length."""
+    norms = norm_a * norm_b
+    return F.when(norms == 0, F.lit(0.0)).otherwise(_dot(a, b) / norms)
+
+
 def cosine_similarity(a: Column, b: Column) -> Column:
     """Cosine of two vectors in double: null when either is null or their lengths differ,
     0 when either norm is 0."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.categories import categorize
 from threadlens.functions.text import profile_text
-from threadlens.functions.vectors import cosine_similarity, popularity_score, relevance_score
+from threadlens.functions.vectors import (cosine_from_norms, cosine_similarity, popularity_score, relevance_score,
+                                         vector_norm)
 from threadlens.operators.textsearch import contains_join
 
 MIN_SUBSCRIBERS = 5000
@@ -62,25 +63,40 @@ def scoreable(candidates: DataFrame, minimum: int = MIN_SUBSCRIBERS) -> DataFram
 
 def search_with_fallback(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS) -> DataFrame:
     """Surviving candidates per topic with their ``source``: the name-search survivors when a
-    topic has any, otherwise the text-search survivors. The two never mix within a topic."""
-    topics = distinct_topics(topics)
-    pool = filter_min_subscribers(communities, minimum)
-    by_name = scoreable(search_by_name(pool, topics), minimum).withColumn("source", F.lit(SOURCE_NAME))
-    answered = by_name.select("topic", "topic_embedding").distinct()
-    rest = topics.join(answered, ["topic", "topic_embedding"], "left_anti")
-    by_text = scoreable(search_by_text(pool, rest), minimum).withColumn("source", F.lit(SOURCE_TEXT))
-    return by_name.unionByName(by_text)
+    topic has any, otherwise the text-search survivors. The two never mix within a topic.
+
+    The profile text starts with the name, so every name hit is also a profile-text hit: one
+    join against the profile text finds both, each hit is flagged when the name alone contains
+    the topic, and a per-topic aggregate (partial, so a broad topic is not gathered in one task)
+    decides which source the topic uses.
+    """
+    topics = distinct_topics(topics).withColumn("_tnorm", vector_norm(F.col("topic_embedding")))
+    pool = filter_min_subscribers(communities, minimum).withColumn("_cnorm", vector_norm(F.col("embedding")))
+    hits = scoreable(search_by_text(pool, topics), minimum).withColumn(
+        "_by_name", F.lower(F.col("display_name")).contains(F.lower(F.col("topic"))))
+    named = hits.groupBy("topic", "topic_embedding").agg(F.max("_by_name").alias("_named"))
+    chosen = hits.join(named, ["topic", "topic_embedding"]).where(~F.col("_named") | F.col("_by_name"))
+    source = F.when(F.col("_named"), F.lit(SOURCE_NAME)).otherwise(F.lit(SOURCE_TEXT))
+    return chosen.withColumn("source", source).drop("_by_name", "_named")
 
 
 def score_communities(candidates: DataFrame) -> DataFrame:
-    """Similarity, popularity, relevance score and category for each topic-community candidate."""
-    similarity = cosine_similarity(F.col("topic_embedding"), F.col("embedding"))
+    """Similarity, popularity, relevance score and category for each topic-community candidate.
+
+    Candidates that cannot be scored (a missing vector or unequal lengths) are dropped first by
+    a cheap test, so no vector arithmetic is spent on them. Norms computed before pairing
+    (``_tnorm``, ``_cnorm``) are used when present."""
+    usable = candidates.where(F.col("topic_embedding").isNotNull() & F.col("embedding").isNotNull()
+                              & (F.size("topic_embedding") == F.size("embedding")))
+    if "_tnorm" in candidates.columns and "_cnorm" in candidates.columns:
+        similarity = cosine_from_norms(F.col("topic_embedding"), F.col("embedding"), F.col("_tnorm"), F.col("_cnorm"))
+    else:
+        similarity = cosine_similarity(F.col("topic_embedding"), F.col("embedding"))
     popularity = popularity_score(F.col("subscribers"))
-    scored = candidates.select(
-        "*", similarity.alias("similarity"), popularity.alias("popularity"),
-        categorize(F.col("display_name"), F.col("public_description")).alias("category"))
-    return (scored.where(F.col("similarity").isNotNull())
-            .withColumn("score", relevance_score(F.col("similarity"), F.col("popularity"))))
+    scored = usable.select(
+        *[c for c in usable.columns if c not in ("_tnorm", "_cnorm")], similarity.alias("similarity"),
+        popularity.alias("popularity"), categorize(F.col("display_name"), F.col("public_description")).alias("category"))
+    return scored.withColumn("score", relevance_score(F.col("similarity"), F.col("popularity")))
 
 
 def scored_candidates(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS) -> DataFrame:
@@ -90,11 +106,13 @@ def scored_candidates(communities: DataFrame, topics: DataFrame, minimum: int =
 def rank_within_category(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     """Best ``k`` per (topic, category) by score descending, then name ascending, with their rank,
     and ``category_order``: the smallest name among all of the category's candidates, taken
-    before the cut."""
+    before the cut. The rank is a group limit (partial top-k before the shuffle) and the order a
+    partial aggregate, so a topic matching most of the catalogue never lands in one task."""
     group = Window.partitionBy("topic", "category")
-    ranked = (scored.withColumn("category_order", F.min("display_name").over(group))
-              .withColumn("rank", F.row_number().over(group.orderBy(F.desc("score"), F.asc("display_name")))))
-    return ranked.where(F.col("rank") <= k)
+    ranked = (scored.withColumn("rank", F.row_number().over(group.orderBy(F.desc("score"), F.asc("display_name"))))
+              .where(F.col("rank") <= k))
+    orders = scored.groupBy("topic", "category").agg(F.min("display_name").alias("category_order"))
+    return ranked.join(orders, ["topic", "category"])
 
 
 def find_communities(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS, k: int = TOP_K) -> DataFrame:
