@@ -98,7 +98,7 @@ def export_thread_files(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = docs.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("landed_at"))))
     latest = latest.where(F.col("_n") == 1).select(*THREAD_COLUMNS)
     folder = run_folder(spark, "export_thread_files")
-    write_thread_files(latest, folder).count()
+    write_thread_files(latest, folder, parallelism=spark.sparkContext.defaultParallelism * 2).count()
     return read_thread_files(spark, folder)
 
 

@@ -61,15 +61,18 @@ def _write_object_files(folder: str):
     return write_partition
 
 
-def write_thread_files(threads: DataFrame, folder: str, pretty: bool = True) -> DataFrame:
+def write_thread_files(threads: DataFrame, folder: str, pretty: bool = True, parallelism: int | None = None) -> DataFrame:
     """Write each thread as one JSON object file ``<folder>/<id>.json`` from the executors.
 
     Each file is written under a hidden name and then renamed, so a reader never sees a half
     file and a later landing of the same id replaces the earlier one. Ids that cannot name a
     file are refused: filter them with ``bad_id_reason`` first. Returns one row per file written
-    (lazily; the write happens when the result is evaluated).
+    (lazily; the write happens when the result is evaluated). Writing many small files is bound
+    by per-file latency, so ``parallelism`` spreads the documents over that many tasks first.
     """
     docs = threads.select("id", thread_json(F.struct(*THREAD_COLUMNS), pretty=pretty).alias("json"))
+    if parallelism:
+        docs = docs.repartition(parallelism)
     return docs.mapInPandas(_write_object_files(folder), "id string, written boolean")
 
 
