@@ -275,3 +275,31 @@ def test_discrete_quantiles(spark):
     got = {r["g"]: (r["_n"], r["p50"], r["p90"], r["p99"]) for r in
            discrete_quantiles(counts, "g", "score", "w", {"p50": 0.5, "p90": 0.9, "p99": 0.99}).collect()}
     assert got == {"a": (100, 1, 2, 100), "b": (1, -5, -5, -5)}
+
+
+def test_minhash_overlap_finds_strong_pairs(spark):
+    from threadlens.operators.overlap import approximate_overlap_pairs
+
+    rng = random.Random(11)
+    sets = {}
+    # Pairs of communities built with a chosen overlap, plus a bot in every community.
+    for n, target in enumerate([0.6, 0.45, 0.35, 0.3, 0.25, 0.15, 0.05]):
+        size = 40
+        shared = round(2 * size * target / (1 + target))
+        common = [f"s{n}_{i}" for i in range(shared)]
+        sets[f"a{n}"] = set(common + [f"a{n}_{i}" for i in range(size - shared)] + ["bot"])
+        sets[f"b{n}"] = set(common + [f"b{n}_{i}" for i in range(size - shared)] + ["bot"])
+    for n in range(10):
+        sets[f"noise{n}"] = {f"u{rng.randrange(400)}" for _ in range(30)} | {"bot"}
+    sets["tiny"] = {"x", "y", "bot"}
+    pairs = [(c, a) for c, members in sets.items() for a in members]
+    df = spark.createDataFrame(pairs, "community string, author string")
+    got = {(r["community"], r["other"]): r["jaccard"] for r in approximate_overlap_pairs(df).collect()}
+
+    def exact(a, b):
+        return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+
+    names = sorted(c for c in sets if len(sets[c]) >= 20)
+    strong = {(a, b) for a in names for b in names if a < b and exact(a, b) >= 0.3}
+    assert strong and strong <= set(got)
+    assert all(exact(a, b) >= 0.2 and abs(j - exact(a, b)) <= 0.05 for (a, b), j in got.items())

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.session import ensure_checkpoint_dir
+
 HEAVY_DEGREE = 1000
 
 
@@ -37,9 +39,11 @@ def _jaccard(shared, n_a, n_b):
 def exact_overlap_topk(incidence: DataFrame, k: int = 5, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """For each community, the ``k`` communities whose commenters overlap most (Jaccard
     descending, then name ascending) among those sharing at least one commenter."""
-    sizes = incidence.groupBy("community").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(incidence.sparkSession)
+    # Every branch below reads the incidence with its author degree: compute and store it once.
     degree = incidence.groupBy("author").agg(F.count(F.lit(1)).alias("_deg"))
-    marked = incidence.join(degree, "author").withColumn("_heavy", F.col("_deg") > heavy_degree)
+    marked = incidence.join(degree, "author").withColumn("_heavy", F.col("_deg") > heavy_degree).checkpoint()
+    sizes = marked.groupBy("community").agg(F.count(F.lit(1)).alias("n"))
     light = marked.where(~F.col("_heavy")).select("community", "author")
     heavy_sets = (marked.where(F.col("_heavy")).groupBy("community")
                   .agg(F.array_sort(F.collect_list("author")).alias("hs")))
@@ -67,11 +71,12 @@ def exact_overlap_topk(incidence: DataFrame, k: int = 5, heavy_degree: int = HEA
     heavy_only = (reach.join(best, "hs_b").where(F.col("a") != F.col("b"))
                   .select("a", "b", F.size(F.array_intersect("hs_a", "hs_b")).alias("shared"), "n_a", "n_b"))
 
-    scored = exact.unionByName(heavy_only).withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
-    best_per_pair = scored.withColumn("_p", F.row_number().over(
-        Window.partitionBy("a", "b").orderBy(F.desc("shared")))).where(F.col("_p") == 1)
+    # A pair found both ways keeps its exact count (the larger); a partial aggregate, not a sort.
+    best_per_pair = exact.unionByName(heavy_only).groupBy("a", "b").agg(
+        F.max("shared").alias("shared"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+    scored = best_per_pair.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
     w = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b"))
-    ranked = best_per_pair.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("a").alias("community"), "rank", F.col("b").alias("other"),
                          F.col("shared").cast("long").alias("shared"), "jaccard")
 
@@ -94,6 +99,8 @@ def approximate_overlap_pairs(incidence: DataFrame, min_commenters: int = 20, th
                               bands: int = 64, rows: int = 2) -> DataFrame:
     """Pairs of communities (each with at least ``min_commenters``) whose commenter Jaccard is at
     least ``threshold``, proposed by MinHash banding and then measured exactly."""
+    ensure_checkpoint_dir(incidence.sparkSession)
+    incidence = incidence.checkpoint()
     sizes = incidence.groupBy("community").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commenters)
     members = incidence.join(sizes.select("community"), "community")
     candidates = minhash_candidates(members, bands, rows)
