@@ -116,6 +116,17 @@ def posts_table(threads: DataFrame, now: dt.datetime | None = None) -> DataFrame
                           processing_time(now).alias("processing_time"))
 
 
+def explode_comments(threads: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per comment element with ``post_id``, the requested comment ``fields`` (as
+    ``c.<field>``) and the ``carry`` document columns. A null or empty array gives no rows.
+
+    Each field is taken as its own array (``comments.<field>``) and the arrays are zipped before
+    the explode, so the Parquet scan reads only those nested fields.
+    """
+    zipped = F.arrays_zip(*[F.col(f"comments.{f}").alias(f) for f in fields])
+    return threads.select(F.col("id").alias("post_id"), *carry, F.explode(zipped).alias("c"))
+
+
 def comments_table(threads: DataFrame, now: dt.datetime | None = None, scorer=None,
                    carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per comment element of each thread document, with its sentiment label.
@@ -124,7 +135,7 @@ def comments_table(threads: DataFrame, now: dt.datetime | None = None, scorer=No
     stays whole; only the scorer's input is cut. ``carry`` names document columns to keep
     after the table columns.
     """
-    flat = threads.select(F.col("id").alias("post_id"), *carry, F.explode("comments").alias("c")).select(
+    flat = explode_comments(threads, ("id", "author", "body", "score", "created_utc"), carry).select(
         "post_id",
         F.col("c.id").alias("comment_id"),
         F.col("c.author").alias("comment_author"),

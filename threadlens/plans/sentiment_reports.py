@@ -10,20 +10,24 @@ from threadlens.functions.categories import categorize
 from threadlens.functions.sentiment import (NEGATIVE, NEUTRAL, NEUTRE, POSITIVE, VERY_NEGATIVE,
                                             VERY_POSITIVE, lexicon_sentiment)
 from threadlens.functions.text import was_truncated
-from threadlens.functions.times import timestamp_utc_day
+from threadlens.functions.times import utc_day
 from threadlens.operators.dedupe import current_comments, current_posts
 from threadlens.operators.sentiment import classify_sentiment
-from threadlens.operators.threads import comments_table
+from threadlens.operators.threads import explode_comments
 from threadlens.plans.sqlparts import CURRENT_COMMENTS, CURRENT_POSTS, LANDED_COMMENTS, category_sql, sentiment_sql
 from threadlens.sources.tables import read_table
 
 
-def landed_comment_rows(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Comments-table rows of every landed document with both required ids present, with
-    document columns in ``carry`` kept alongside."""
+def landed_comment_labels(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
+                          fields: tuple[str, ...] = ()) -> DataFrame:
+    """Sentiment of every comment element of the landed documents that would enter the comments
+    table (both ids present), with the ``carry`` document columns and extra comment ``fields``.
+    Only the nested fields used are read."""
     docs = read_table(spark, data_dir, "thread_docs")
-    rows = comments_table(docs, carry=carry)
-    return rows.where(F.col("post_id").isNotNull() & F.col("comment_id").isNotNull())
+    rows = explode_comments(docs, ("id", "body") + fields, carry).where(
+        F.col("post_id").isNotNull() & F.col("c.id").isNotNull())
+    return rows.select("post_id", *carry, *[F.col(f"c.{f}").alias(f) for f in fields],
+                       lexicon_sentiment(F.col("c.body")).alias("sentiment"))
 
 
 def comment_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +42,14 @@ def community_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How commenters feel in each community: labelled comments of the landed threads counted
     by (community, sentiment). Counts aggregate map-side before the shuffle, so a very large
     community costs one partial row per task."""
-    rows = landed_comment_rows(spark, data_dir, carry=("community",))
+    rows = landed_comment_labels(spark, data_dir, carry=("community",))
     return rows.groupBy("community", "sentiment").agg(F.count(F.lit(1)).alias("comments"))
 
 
 def daily_community_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled comments of the landed threads per community, UTC day and sentiment."""
-    rows = landed_comment_rows(spark, data_dir, carry=("community",))
-    rows = rows.withColumn("day", timestamp_utc_day(F.col("comment_date")))
+    rows = landed_comment_labels(spark, data_dir, carry=("community",), fields=("created_utc",))
+    rows = rows.withColumn("day", utc_day(F.col("created_utc")))
     return rows.groupBy("community", "day", "sentiment").agg(F.count(F.lit(1)).alias("comments"))
 
 
