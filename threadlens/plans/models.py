@@ -30,12 +30,11 @@ def sentiment_scorer(spark: SparkSession) -> ModelScorer:
 
 
 def model_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment labelled by a batched classifier loaded once per worker. The comments are
-    spread evenly over the cluster before the (costly) inference stage."""
+    """Every comment labelled by a batched classifier loaded once per worker. Inference runs in
+    the scan's own tasks (Parquet splits are already even), so no comment body is shuffled."""
     scorer = sentiment_scorer(spark)
     comments = read_table(spark, data_dir, "raw_comments").select("id", "post_id", "body")
-    spread = comments.repartition(spark.sparkContext.defaultParallelism)
-    labelled = classify_sentiment(spread, "body", scorer=scorer)
+    labelled = classify_sentiment(comments, "body", scorer=scorer)
     return labelled.select("id", "post_id", "sentiment", F.lit(scorer.name).alias("model"))
 
 
