@@ -21,6 +21,7 @@ ORACLE_SQL: dict[str, str] = {
     "post_sentiment_summary": _s.POST_SENTIMENT_SUMMARY_SQL,
     "category_sentiment": _s.CATEGORY_SENTIMENT_SQL,
     "submitter_sentiment": _s.SUBMITTER_SENTIMENT_SQL,
+    "community_engagement_report": _s.ENGAGEMENT_REPORT_SQL,
     "author_activity_summary": _e.AUTHOR_ACTIVITY_SQL,
     "top_authors_per_community": _e.TOP_AUTHORS_SQL,
     "top_comments_per_post": _e.TOP_COMMENTS_SQL,

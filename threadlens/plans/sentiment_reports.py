@@ -121,6 +121,38 @@ def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float
     return counts.withColumn("share", F.col("sampled") / F.sum("sampled").over(Window.partitionBy()))
 
 
+
+def community_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community with posts: distinct posts, their comments, distinct commenters, mean
+    comment score and the shares of positive and negative comments.
+
+    Comment measures are reduced per post first (counts, score sums, label counts, and the
+    distinct (post, author) pairs), so the join to posts moves per-post rows, not comments."""
+    posts = current_posts(read_table(spark, data_dir, "raw_posts")).where(F.col("community").isNotNull()).select(
+        F.col("id").alias("post_id"), "community")
+    labelled = labelled_comments(spark, data_dir)
+    positive = F.col("sentiment").isin(VERY_POSITIVE, POSITIVE)
+    negative = F.col("sentiment").isin(VERY_NEGATIVE, NEGATIVE)
+    per_post = labelled.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_s"),
+        F.count(F.when(positive, 1)).alias("_pos"), F.count(F.when(negative, 1)).alias("_neg"))
+    authors = labelled.where(F.col("author").isNotNull()).select("post_id", "author").distinct()
+    commenters = (authors.join(posts, "post_id").select("community", "author").distinct()
+                  .groupBy("community").agg(F.count(F.lit(1)).alias("commenters")))
+    measures = posts.join(per_post, "post_id", "left").groupBy("community").agg(
+        F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("_n"), F.lit(0)).alias("comments"),
+        F.sum("_s").alias("_score"), F.coalesce(F.sum("_pos"), F.lit(0)).alias("_pos"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("_neg"))
+    report = measures.join(commenters, "community", "left")
+
+    def share(column):
+        return F.when(F.col("comments") > 0, F.col(column) / F.col("comments"))
+
+    return report.select("community", "posts", "comments", F.coalesce("commenters", F.lit(0)).alias("commenters"),
+                         share("_score").alias("mean_comment_score"), share("_pos").alias("positive_share"),
+                         share("_neg").alias("negative_share"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 COMMENT_LABELS_SQL = f"""
@@ -170,3 +202,13 @@ SUBMITTER_SENTIMENT_SQL = f"""
 WITH {CURRENT_COMMENTS}, {LABELLED},
 counts AS (SELECT is_submitter, sentiment, count(*) AS comments FROM labelled GROUP BY ALL)
 SELECT is_submitter, sentiment, comments, comments / sum(comments) OVER (PARTITION BY is_submitter) AS share FROM counts"""
+
+ENGAGEMENT_REPORT_SQL = f"""
+WITH {CURRENT_POSTS}, {CURRENT_COMMENTS}, {LABELLED},
+posts AS (SELECT id, community FROM current_posts WHERE community IS NOT NULL),
+joined AS (SELECT p.community, p.id, l.id AS cid, l.author, l.score, l.sentiment FROM posts p LEFT JOIN labelled l ON l.post_id = p.id)
+SELECT community, count(DISTINCT id) AS posts, count(cid) AS comments, count(DISTINCT author) AS commenters,
+       CASE WHEN count(cid) > 0 THEN sum(score) / count(cid) END AS mean_comment_score,
+       CASE WHEN count(cid) > 0 THEN count(*) FILTER (WHERE sentiment IN ('très positif', 'positif')) / count(cid) END AS positive_share,
+       CASE WHEN count(cid) > 0 THEN count(*) FILTER (WHERE sentiment IN ('très négatif', 'négatif')) / count(cid) END AS negative_share
+FROM joined GROUP BY community"""
