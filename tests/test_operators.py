@@ -303,3 +303,33 @@ def test_minhash_overlap_finds_strong_pairs(spark):
     strong = {(a, b) for a in names for b in names if a < b and exact(a, b) >= 0.3}
     assert strong and strong <= set(got)
     assert all(exact(a, b) >= 0.2 and abs(j - exact(a, b)) <= 0.05 for (a, b), j in got.items())
+
+
+def _brute_neighbours(rows, k):
+    import numpy as np
+
+    usable = [(n, np.array(v, dtype=np.float64)) for n, v in rows if v is not None and np.linalg.norm(v) > 0]
+    out = {}
+    for name, vec in usable:
+        scored = []
+        for other, ov in usable:
+            if other != name and len(ov) == len(vec):
+                scored.append((-float(vec @ ov / (np.linalg.norm(vec) * np.linalg.norm(ov))), other))
+        out[name] = [o for _, o in sorted(scored)[:k]]
+    return out
+
+
+def test_exact_neighbours_blocks_and_ties(spark):
+    from threadlens.operators.similarity import exact_neighbours
+
+    rng = random.Random(2)
+    rows = [(f"c{i:02d}", [rng.uniform(-1, 1) for _ in range(8)]) for i in range(40)]
+    rows += [("dup_a", rows[0][1]), ("dup_b", rows[0][1]), ("zero", [0.0] * 8), ("none", None),
+             ("short1", [1.0, 2.0]), ("short2", [2.0, 1.0])]
+    df = spark.createDataFrame(rows, COMMUNITIES.fields[0].simpleString() + ", embedding array<float>")
+    want = _brute_neighbours([(n, None if v is None else [float(x) for x in v]) for n, v in rows], 10)
+    for block_rows in (7, 100000):
+        got = {}
+        for r in exact_neighbours(df, 10, block_rows=block_rows).orderBy("display_name", "rank").collect():
+            got.setdefault(r["display_name"], []).append(r["other"])
+        assert got == {n: o for n, o in want.items() if o}

@@ -6,8 +6,9 @@ lists with a ``row_number`` group limit. No pair row is ever materialised outsid
 no group holds more than one block of queries and one block of candidates.
 
 - Exact: queries and candidates are split into ``B`` hash blocks per vector length; every
-  (query block, candidate block) pair is one group. Work is quadratic by nature; memory per
-  group is bounded by the block size.
+  (query block, candidate block) pair is one group, so each vector is copied ``B`` times on
+  each side. Work is quadratic by nature; memory per group is bounded by the block size and
+  the kernel's query chunk.
 - Approximate: spherical k-means (Spark ML, ``distanceMeasure="cosine"``) partitions the
   vectors into about sqrt(N) cells; each vector is stored in its nearest cell and each query
   probes its nearest ``P`` cells. ``P`` is raised for small catalogues so that every query sees
@@ -33,34 +34,40 @@ def usable_vectors(communities: DataFrame) -> DataFrame:
             .where(vector_norm(F.col("embedding")) > 0))
 
 
-def _topk_kernel(k: int):
+def _topk_kernel(k: int, chunk: int = 1024):
     def kernel(queries, candidates):
         import numpy as np
         import pandas as pd
 
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"display_name": pd.Series([], dtype=object), "other": pd.Series([], dtype=object),
-                                 "similarity": pd.Series([], dtype="float64")})
-        q = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-        c = np.stack(candidates["embedding"].to_numpy()).astype(np.float64)
-        qn = np.linalg.norm(q, axis=1)
-        cn = np.linalg.norm(c, axis=1)
-        sims = (q @ c.T) / np.outer(qn, cn)
-        qnames = queries["display_name"].to_numpy()
-        cnames = candidates["display_name"].to_numpy()
-        order = np.argsort(cnames, kind="stable")
-        cnames, sims = cnames[order], sims[:, order]
-        sims[qnames[:, None] == cnames[None, :]] = -np.inf
         out_q, out_c, out_s = [], [], []
-        for i in range(len(qnames)):
-            row = sims[i]
-            take = min(k, int(np.isfinite(row).sum()))
-            if take == 0:
-                continue
-            best = np.argsort(-row, kind="stable")[:take]
-            out_q.extend([qnames[i]] * take)
-            out_c.extend(cnames[best])
-            out_s.extend(row[best])
+        if not queries.empty and not candidates.empty:
+            cnames = candidates["display_name"].to_numpy()
+            order = np.argsort(cnames, kind="stable")
+            cnames = cnames[order]
+            c = np.stack(candidates["embedding"].to_numpy()[order]).astype(np.float64)
+            c /= np.linalg.norm(c, axis=1, keepdims=True)
+            qnames_all = queries["display_name"].to_numpy()
+            q_all = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
+            q_all /= np.linalg.norm(q_all, axis=1, keepdims=True)
+            # Queries are scored a chunk at a time, so memory stays chunk x candidates.
+            for lo in range(0, len(qnames_all), chunk):
+                qnames = qnames_all[lo:lo + chunk]
+                sims = q_all[lo:lo + chunk] @ c.T
+                sims[qnames[:, None] == cnames[None, :]] = -np.inf
+                for i, name in enumerate(qnames):
+                    row = sims[i]
+                    usable = int(np.isfinite(row).sum())
+                    take = min(k, usable)
+                    if take == 0:
+                        continue
+                    # Partial selection, then every candidate tied with the k-th best, then an
+                    # exact order: similarity descending, name ascending (index order is name order).
+                    part = np.argpartition(-row, take - 1)[:take]
+                    tied = np.nonzero(row >= row[part].min())[0]
+                    best = tied[np.lexsort((tied, -row[tied]))][:take]
+                    out_q.extend([name] * take)
+                    out_c.extend(cnames[best])
+                    out_s.extend(row[best])
         return pd.DataFrame({"display_name": pd.Series(out_q, dtype=object), "other": pd.Series(out_c, dtype=object),
                              "similarity": pd.Series(out_s, dtype="float64")})
     return kernel
@@ -73,7 +80,7 @@ def _merge_topk(pairs: DataFrame, k: int) -> DataFrame:
         "display_name", "rank", "other", "similarity")
 
 
-def exact_neighbours(communities: DataFrame, k: int = 10, block_rows: int = 1024) -> DataFrame:
+def exact_neighbours(communities: DataFrame, k: int = 10, block_rows: int = 16384) -> DataFrame:
     """For each community with a usable vector, the ``k`` most similar others of the same
     vector length (similarity descending, then name ascending), with ``rank``."""
     vectors = usable_vectors(communities)
