@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import duckdb
-import pytest
 
 from threadlens.plans import approximate, sentiment_reports
 

@@ -3,7 +3,6 @@ between its two writes, skips re-written names, reads newest first and archives.
 
 import json
 import os
-import time
 
 import pytest
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from threadlens.operators.merge import merge_into_generation
 from threadlens.operators.sentiment import classify_sentiment
 from threadlens.operators.threads import comments_table, posts_table
 from threadlens.plans.sqlparts import CURRENT_COMMENTS, CURRENT_POSTS
-from threadlens.schemas import COMMENTS_TABLE, POSTS_TABLE, THREAD
+from threadlens.schemas import COMMENTS_TABLE, POSTS_TABLE
 from threadlens.session import run_folder
 from threadlens.sources.contracts import append_table, conform_to_table, read_table_folder
 from threadlens.sources.tables import read_table
