@@ -60,6 +60,9 @@ def exact_overlap_topk(incidence: DataFrame, k: int = 5, heavy_degree: int = HEA
     exact = (light_pairs.join(ia, "a").join(ib, "b")
              .select("a", "b", (F.col("_l") + F.size(F.array_intersect("hs_a", "hs_b"))).alias("shared"), "n_a", "n_b"))
 
+    if marked.where(F.col("_heavy")).isEmpty():
+        return _top_pairs(exact, k)
+
     # Pairs through heavy authors only: the k + 1 smallest communities of each heavy set.
     groups = info.where(F.size("hs") > 0).withColumn(
         "_r", F.row_number().over(Window.partitionBy("hs").orderBy("n", "community")))
@@ -74,7 +77,11 @@ def exact_overlap_topk(incidence: DataFrame, k: int = 5, heavy_degree: int = HEA
     # A pair found both ways keeps its exact count (the larger); a partial aggregate, not a sort.
     best_per_pair = exact.unionByName(heavy_only).groupBy("a", "b").agg(
         F.max("shared").alias("shared"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
-    scored = best_per_pair.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
+    return _top_pairs(best_per_pair, k)
+
+
+def _top_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
     w = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("a").alias("community"), "rank", F.col("b").alias("other"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.vectors import vector_norm
+from threadlens.session import ensure_checkpoint_dir
 
 PAIR_SCHEMA = "display_name string, other string, similarity double"
 
@@ -122,8 +123,10 @@ def approximate_neighbours(communities: DataFrame, k: int = 10, min_candidates:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    ensure_checkpoint_dir(communities.sparkSession)
     vectors = usable_vectors(communities)
     results = None
+    # The distinct vector lengths: a handful of values, whatever the catalogue size.
     dims = [r["dim"] for r in vectors.select("dim").distinct().collect()]
     for dim in dims:
         part = vectors.where(F.col("dim") == dim)
@@ -136,8 +139,10 @@ def approximate_neighbours(communities: DataFrame, k: int = 10, min_candidates:
             centroids = [c.tolist() for c in model.clusterCenters()]
         else:
             centroids = [[1.0] * dim]
+        # Stored once: both the probing side and the member side read the same assignment.
         assigned = part.select("display_name", "embedding").mapInPandas(
-            _assign_kernel(centroids, probe), "display_name string, embedding array<float>, home int, probes array<int>")
+            _assign_kernel(centroids, probe), "display_name string, embedding array<float>, home int, probes array<int>"
+        ).checkpoint()
         queries = assigned.select(F.explode("probes").alias("_cell"), "display_name", "embedding")
         members = assigned.select(F.col("home").alias("_cell"), "display_name", "embedding")
         pairs = queries.groupBy("_cell").cogroup(members.groupBy("_cell")).applyInPandas(_topk_kernel(k), PAIR_SCHEMA)
