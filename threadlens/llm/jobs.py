@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, compression, exact_dedup, packing, quality, sharding
+from threadlens.llm import byte_bpe, compression, exact_dedup, packing, pii, quality, sharding
 from threadlens.llm.tables import read_documents
 
 SHARDS = 40
@@ -77,3 +77,17 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its equal texts stays."""
     return exact_dedup.duplicate_classes(read_documents(spark, data_dir)).drop("content_hash")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and offsets of personal data in every document."""
+    found = pii.find_personal_data(read_documents(spark, data_dir), pii.fit_span_model(spark))
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind, _, _ in pii.STRICT]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
