@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, compression, exact_dedup, packing, pii, quality, sharding
+from threadlens.llm import byte_bpe, compression, exact_dedup, packing, pii, quality, repeats, sharding
 from threadlens.llm.tables import read_documents
 
 SHARDS = 40
@@ -91,3 +91,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind, _, _ in pii.STRICT]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur twice or more."""
+    return (repeats.remove_repeats(read_documents(spark, data_dir), 200)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from threadlens.session import run_folder
 
+#: Frees the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -16,11 +19,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     This cuts the lineage with a copy every executor can reach, so a lost executor costs only
-    its running tasks, and columns such as row numbers keep the values they were written with.
+    its running tasks, and columns such as row numbers keep the values they were written with. The
+    shuffle files of the write are freed as soon as it ends.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, job)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(df: DataFrame) -> DataFrame:
