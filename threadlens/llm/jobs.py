@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, compression, exact_dedup, packing, pii, quality, repeats, sharding
+from threadlens.llm import byte_bpe, compression, exact_dedup, near_duplicates, packing, pii, quality, repeats, sharding
 from threadlens.llm.tables import read_documents
 
 SHARDS = 40
@@ -97,3 +97,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte passages that occur twice or more."""
     return (repeats.remove_repeats(read_documents(spark, data_dir), 200)
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir)).drop("text_key")
