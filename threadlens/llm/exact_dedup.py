@@ -55,23 +55,21 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``duplicate_classes`` keeps, with all their columns.
-
-    Rows that repeat a kept row's id, text and length are interchangeable; one of them stays.
-    """
-    kept = duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("content_hash").alias("_hash"))
-    return keep_listed(docs, kept, F.unhex(F.md5(without_spaces(docs["text"]))))
+    """The rows of ``docs`` that ``duplicate_classes`` keeps, with all their columns."""
+    kept = (duplicate_classes(docs).groupBy("doc_id", F.col("content_hash").alias("content"))
+            .agg(F.max("kept").alias("kept"), F.count("*").alias("copies")).where("kept"))
+    return keep_listed(docs, kept, F.unhex(F.md5(without_spaces(F.col("text")))))
 
 
 def keep_listed(docs: DataFrame, kept: DataFrame, content: Column) -> DataFrame:
-    """Rows of ``docs`` whose (doc_id, content) is listed in ``kept`` (``_id, _hash``), once each.
+    """Rows of ``docs`` whose id and ``content`` are listed in ``kept``, once each.
 
-    An id that occurs once needs no further work; only rows of repeated ids are reduced.
+    ``kept`` has one row per ``doc_id`` and ``content``, with the number of ``copies`` in ``docs``. Such copies differ at
+    most in other columns; any one of them stays.
     """
-    counts = docs.groupBy("doc_id").agg(F.count("*").alias("_n")).where("_n > 1").select(F.col("doc_id").alias("_again"))
-    chosen = docs.withColumn("_content", content).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_hash")), "left_semi")
-    repeated = F.col("doc_id").eqNullSafe(F.col("_again"))
-    once = chosen.join(counts, repeated, "left_anti")
-    several = chosen.join(counts, repeated, "left_semi").dropDuplicates(["doc_id", "_content"])
-    return once.unionByName(several).drop("_content")
+    listed = kept.select(F.col("doc_id").alias("_id"), F.col("content").alias("_listed"), "copies")
+    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_content") == F.col("_listed"))
+    marked = docs.withColumn("_content", content)
+    once = marked.join(listed.where("copies = 1"), match, "left_semi")
+    repeated = marked.join(listed.where("copies > 1"), match, "left_semi").dropDuplicates(["doc_id", "_content"])
+    return once.unionByName(repeated).drop("_content")

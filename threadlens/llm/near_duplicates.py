@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
+from threadlens.llm.exact_dedup import keep_listed
 from threadlens.llm.tables import stored
 from threadlens.llm.textbytes import mix, parts, text_bytes, window_hashes, word_hashes
 
@@ -183,3 +184,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     least = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (named.where("n > 0").join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_key")
             .unionByName(named.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_key")))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the least ``doc_id`` stays."""
+    groups = stored(near_duplicate_groups(docs, percent, size).groupBy("component_id", "doc_id", F.col("text_key").alias("content"))
+                    .agg(F.count("*").alias("copies"), F.max("n_shingles").alias("n")), "near-duplicates")
+    first = (groups.where("n > 0 and doc_id <=> component_id").groupBy("component_id")
+             .agg(F.min_by(F.struct("doc_id", "content", "copies"), "content").alias("row")).select("row.*"))
+    alone = groups.where("n = 0").select("doc_id", "content", "copies")
+    return keep_listed(docs, first.unionByName(alone), F.xxhash64(F.coalesce("text", F.lit(""))))

@@ -134,3 +134,15 @@ def score_quality(docs: DataFrame, space: LatentSpace) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, space: LatentSpace, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(space)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                yield part.filter(pa.array(shared.value.score(term_counts(part.column("text"))) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
