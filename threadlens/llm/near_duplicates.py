@@ -158,15 +158,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     sampled = sets.select("set_key", "own", F.posexplode("sample").alias("at", "token"))
     again = sampled.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
     likely = (sampled.where("at < own").join(again, "token").groupBy("set_key", "own")
-              .agg(F.count("*").alias("found"), F.avg("held").alias("central")).where(F.col("found") >= LEAST_SHARED * F.col("own")))
-    chosen = stored(sets.drop("sample", "own").join(likely.select("set_key", "central"), "set_key"), "near-duplicates")
+              .agg(F.count("*").alias("found"), F.sum("held").alias("held")).where(F.col("found") >= LEAST_SHARED * F.col("own"))
+              .select("set_key", F.struct((F.col("found") / F.col("own")).alias("share"), "held").alias("central")))
+    chosen = stored(sets.drop("sample", "own").join(likely, "set_key"), "near-duplicates")
     wanted = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "set_key")
     if chosen.count() <= MOST_BROADCAST:
         wanted = F.broadcast(wanted)
     picked = texts.join(wanted, (F.col("text_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     whole = stored(whole_sets(picked, size).dropDuplicates(["set_key"]), "near-duplicates")
 
-    # the set whose shingles most others share is near the original of its copies, and linked with most of them
+    # the set with the least text of its own is near the original of its copies, and linked with most of them
     keyed = chosen.select("set_key", "central", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.max(F.struct("central", "set_key")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     pairs = keyed.join(hubs.select("key", F.col("hub.set_key").alias("b")), "key").where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct()
