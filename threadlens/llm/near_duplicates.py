@@ -26,6 +26,8 @@ SAMPLE = 64
 #: shingles, so the chance that 64 of them show less than 0.3 is below 10**-12.
 LEAST_SHARED = 0.3
 HUB_KEYS = 4
+#: Bytes of sets that are compared with each other together.
+BLOCK = 1 << 19
 #: Document ids broadcast to pick texts, at most; beyond it the texts are shuffled.
 MOST_BROADCAST = 2_000_000
 
@@ -96,6 +98,35 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "one", "other").mapInArrow(run, "a long, b long"))
 
 
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Gather the sets of each ``other`` in blocks of about ``BLOCK`` bytes, however many there are."""
+    blocks = rows.groupBy("other").agg(F.ceil(F.sum(F.octet_length("tokens")) / BLOCK).alias("blocks"))
+    return (rows.join(blocks, "other").groupBy("other", F.pmod(F.xxhash64("set_key"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("set_key", "tokens")).alias("held"))
+            .select("other", F.col("held.set_key").alias("names"), F.col("held.tokens").alias("sets")))
+
+
+def linked_blocks(cells: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of two blocks: ``a, one`` (names and sets) against ``b, more``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: tuple[list, list] = ([], [])
+            for a, one, b, more in zip(*(batch.column(name) for name in ("a", "one", "b", "more")), strict=True):
+                names, sizes = np.array(b.as_py()), np.array([len(x) // 8 for x in more.as_py()])
+                tokens, starts = np.frombuffer(b"".join(more.as_py()), np.uint64), np.cumsum(sizes) - sizes
+                for name, own in zip(a.as_py(), one.as_py(), strict=True):
+                    own = np.frombuffer(own, np.uint64)
+                    held = own[np.minimum(np.searchsorted(own, tokens), len(own) - 1)] == tokens
+                    common = np.add.reduceat(held, starts, dtype=np.int64)
+                    hits = names[100 * common >= percent * (len(own) + sizes - common)]
+                    found[0].extend([name] * len(hits))
+                    found[1].extend(hits.tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["a", "b"])
+
+    return cells.select("a", "one", "b", "more").mapInArrow(run, "a long, b long")
+
+
 def token_rows(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,25 +150,29 @@ def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     common = stored(rows.groupBy("token").agg(F.count("*").alias("held"), (F.min("group") != F.max("group")).alias("wide"))
                     .where("wide").drop("wide"), "near-duplicates")
     shared = rows.join(common, "token")
-    enough = shared.groupBy("set_key").agg(F.count("*").alias("outside"), F.first("n").alias("n")).where(F.col("outside") * 100 >= F.col("n") * percent)
-    placed = (shared.drop("n").join(enough, "set_key")
-              .withColumn("place", F.col("n") - F.col("outside") + F.row_number().over(Window.partitionBy("set_key").orderBy("held", "token")) - 1)
-              .where(F.col("place") * 100 <= F.col("n") * (100 - percent)))
-    front = stored(placed.select("token", "set_key", "group", "n", "place"), "near-duplicates")
-
-    def fits(n: str, place: str, m: str) -> Column:
-        """Whether a set of ``n`` with its first common token at ``place`` can reach a partner of ``m`` or more."""
-        return (F.col(n) - F.col(place)) * (100 + percent) >= percent * (F.col(n) + F.greatest(F.col(m), F.ceil(F.col(n) * percent / 100)))
-
-    matrix = front.groupBy("token", F.col("group").alias("other_group")).agg(
+    sizes = sets.groupBy("group").agg(F.count("*").alias("size"))
+    enough = stored(shared.groupBy("set_key").agg(F.count("*").alias("outside"), F.first("n").alias("n"), F.first("group").alias("group"))
+                    .where(F.col("outside") * 100 >= F.col("n") * percent).join(sizes, "group"), "near-duplicates")
+    front = stored(shared.select("token", "held", "set_key").join(enough, "set_key")
+                   .withColumn("place", F.col("n") - F.col("outside") + F.row_number().over(Window.partitionBy("set_key").orderBy("held", "token")) - 1)
+                   .where(F.col("place") * 100 <= F.col("n") * (100 - percent)).drop("held"), "near-duplicates")
+
+    def reaches(common: Column, n: str, m: str) -> Column:
+        """Whether sets of ``n`` and at least ``m`` tokens can be linked with so many in common."""
+        partner = F.greatest(F.col(m), F.ceil(F.col(n) * percent / 100))
+        return common * (100 + percent) >= percent * (F.col(n) + partner)
+
+    # a link is looked for from the smaller group, so many members never ask for a few strays
+    matrix = front.groupBy("token", F.col("group").alias("other"), F.col("size").alias("other_size")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("place")).alias("behind"))
-    qualified = ((F.col("group") != F.col("other_group")) & fits("n", "place", "least")
-                 & (F.col("behind") * 100 >= percent * F.col("n")) & (F.col("most") * 100 >= percent * F.col("n")))
-    opened = front.join(matrix, "token").where(qualified).select("token", "set_key", "n", "place", "other_group").distinct()
-    members = front.select("token", F.col("group").alias("other_group"), F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("place").alias("at"))
-    pairs = (opened.join(members, ["token", "other_group"]).where((F.col("set_key") < F.col("b")) & fits("n", "place", "m") & fits("m", "at", "n"))
-             .select(F.col("set_key").alias("a"), "b").distinct())
-    return linked(pairs, sets, percent)
+    qualified = ((F.struct("size", "group") < F.struct("other_size", "other")) & (F.col("most") * 100 >= percent * F.col("n"))
+                 & reaches(F.col("n") - F.col("place"), "n", "least") & reaches(F.col("behind"), "n", "least"))
+    opened = stored(front.join(matrix, "token").where(qualified).select("set_key", "other").distinct(), "near-duplicates")
+    tokens = sets.select("set_key", "tokens")
+    members = enough.select("set_key", F.col("group").alias("other")).join(opened.select("other").distinct(), "other")
+    asking, asked = (in_blocks(side.join(tokens, "set_key")) for side in (opened, members))
+    return linked_blocks(asking.select("other", F.col("names").alias("a"), F.col("sets").alias("one"))
+                         .join(asked.select("other", F.col("names").alias("b"), F.col("sets").alias("more")), "other").drop("other"), percent)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
