@@ -56,7 +56,11 @@ def lexicon_weight_sum(text: Column, lexicon: dict[str, int] = LEXICON, limit: i
 def lexicon_label_and_score(text: Column, lexicon: dict[str, int] = LEXICON, limit: int = TEXT_LIMIT):
     """The lexicon scorer: ``(label, score)`` with label by the sign of the weight sum ``z`` and
     score ``1 / (1 + exp(-|z|))``."""
-    z = lexicon_weight_sum(text, lexicon, limit)
+    return label_and_score(lexicon_weight_sum(text, lexicon, limit))
+
+
+def label_and_score(z: Column):
+    """Label and score of a weight sum."""
     label = F.when(z > 0, F.lit("POSITIVE")).when(z < 0, F.lit("NEGATIVE")).otherwise(F.lit("NEUTRAL"))
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.abs(z).cast("double")))
     return label, score
@@ -81,6 +85,10 @@ def sentiment_bucket(text: Column, label: Column, score: Column) -> Column:
 
 
 def lexicon_sentiment(text: Column, lexicon: dict[str, int] = LEXICON, limit: int = TEXT_LIMIT) -> Column:
-    """Six-label sentiment of ``text`` with the lexicon scorer."""
-    label, score = lexicon_label_and_score(text, lexicon, limit)
-    return sentiment_bucket(text, label, score)
+    """Six-label sentiment of ``text`` with the lexicon scorer.
+
+    The weight sum is bound by ``transform`` over an array that holds it alone, so the words are
+    counted once and not again in each branch of the label.
+    """
+    total = F.array(lexicon_weight_sum(text, lexicon, limit))
+    return F.transform(total, lambda z: sentiment_bucket(text, *label_and_score(z)))[0]

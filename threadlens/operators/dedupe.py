@@ -47,6 +47,8 @@ def current_posts(raw_posts: DataFrame, keep_empty_id: bool = False, keep_null_i
     return picked
 
 
-def current_comments(raw_comments: DataFrame) -> DataFrame:
-    """One row per non-null comment id: the greatest score, then least remaining columns."""
-    return first_per_key(raw_comments.where(F.col("id").isNotNull()), ["id"], comment_version_order())
+def current_comments(raw_comments: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One row per non-null comment id: the greatest score, then least remaining columns.
+
+    With ``keys=("post_id", "id")`` an id seen under two posts keeps a version under each."""
+    return first_per_key(raw_comments.where(F.col("id").isNotNull()), list(keys), comment_version_order())

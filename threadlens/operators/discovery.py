@@ -68,14 +68,15 @@ def search_with_fallback(communities: DataFrame, topics: DataFrame, minimum: int
     The profile text starts with the name, so every name hit is also a profile-text hit: one
     join against the profile text finds both, each hit is flagged when the name alone contains
     the topic, and a per-topic aggregate (partial, so a broad topic is not gathered in one task)
-    decides which source the topic uses.
+    decides which source the topic uses. A topic listed with several vectors counts once, with the
+    least of them.
     """
-    topics = distinct_topics(topics).withColumn("_tnorm", vector_norm(F.col("topic_embedding")))
+    topics = (distinct_topics(topics).groupBy("topic").agg(F.min("topic_embedding").alias("topic_embedding"))).withColumn("_tnorm", vector_norm(F.col("topic_embedding")))
     pool = filter_min_subscribers(communities, minimum).withColumn("_cnorm", vector_norm(F.col("embedding")))
     hits = scoreable(search_by_text(pool, topics), minimum).withColumn(
         "_by_name", F.lower(F.col("display_name")).contains(F.lower(F.col("topic"))))
-    named = hits.groupBy("topic", "topic_embedding").agg(F.max("_by_name").alias("_named"))
-    chosen = hits.join(named, ["topic", "topic_embedding"]).where(~F.col("_named") | F.col("_by_name"))
+    named = hits.groupBy("topic").agg(F.max("_by_name").alias("_named"))
+    chosen = hits.join(named, "topic").where(~F.col("_named") | F.col("_by_name"))
     source = F.when(F.col("_named"), F.lit(SOURCE_NAME)).otherwise(F.lit(SOURCE_TEXT))
     return chosen.withColumn("source", source).drop("_by_name", "_named")
 

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,7 +45,7 @@ class ModelScorer:
 
     def __init__(self, loader: Callable, name: str, limit: int = TEXT_LIMIT):
         self.loader = loader
-        self.name = name
+        self.name = f"{name}-{uuid.uuid4().hex}"  # models of one name stay apart on the workers
         self.limit = limit
 
     def udf(self):
@@ -182,7 +183,7 @@ def embed_text(df: DataFrame, text_col: str, encoder_loader: Callable, out_col:
     from pyspark.ml.functions import predict_batch_udf
 
     def make_predict_fn():
-        encode = _load_once(("encoder", id(encoder_loader)), encoder_loader)
+        encode = encoder_loader()
 
         def predict(texts):
             return encode([("" if t is None else str(t)) for t in texts])

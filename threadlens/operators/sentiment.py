@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.sentiment import LEXICON, lexicon_label_and_score, sentiment_bucket
+from threadlens.functions.sentiment import LEXICON, lexicon_label_and_score, lexicon_sentiment, sentiment_bucket
 from threadlens.functions.text import TEXT_LIMIT
 
 
@@ -28,5 +28,7 @@ def classify_sentiment(df: DataFrame, text_col: str, scorer=None, out_col: str =
     ``threadlens.operators.inference`` for batched model scorers).
     """
     scorer = scorer or LexiconScorer()
+    if isinstance(scorer, LexiconScorer):
+        return df.withColumn(out_col, lexicon_sentiment(F.col(text_col), scorer.lexicon, scorer.limit))
     scored = scorer.score(df, text_col)
     return scored.withColumn(out_col, sentiment_bucket(F.col(text_col), F.col("_label"), F.col("_score"))).drop("_label", "_score")

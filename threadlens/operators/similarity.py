@@ -11,8 +11,8 @@ no group holds more than one block of queries and one block of candidates.
   the kernel's query chunk.
 - Approximate: spherical k-means (Spark ML, ``distanceMeasure="cosine"``) partitions the
   vectors into about sqrt(N) cells; each vector is stored in its nearest cell and each query
-  probes its nearest ``P`` cells. ``P`` is raised for small catalogues so that every query sees
-  at least ``min_candidates`` vectors (a small catalogue is therefore searched exactly).
+  probes its nearest cells, twice the square root of their number at every size. Cells are compared in
+  blocks, so a large one is shared by several tasks.
 """
 
 from __future__ import annotations
@@ -76,8 +76,7 @@ def _topk_kernel(k: int, chunk: int = 1024):
 
 def _merge_topk(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("display_name").orderBy(F.desc("similarity"), F.asc("other"))
-    merged = pairs.dropDuplicates(["display_name", "other"])
-    return merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "display_name", "rank", "other", "similarity")
 
 
@@ -114,8 +113,13 @@ def _assign_kernel(centroids, probes: int):
     return assign
 
 
-def approximate_neighbours(communities: DataFrame, k: int = 10, min_candidates: int = 500, seed: int = 7,
-                           probes: int = 4) -> DataFrame:
+def _blocks(rows: DataFrame, block: str, block_rows: int) -> DataFrame:
+    """Deal the rows of each ``_cell`` into blocks of about ``block_rows``."""
+    counts = rows.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"{block}_blocks"))
+    return rows.join(counts, "_cell").withColumn(block, F.pmod(F.xxhash64("display_name"), F.col(f"{block}_blocks")).cast("int"))
+
+
+def approximate_neighbours(communities: DataFrame, k: int = 10, seed: int = 7, block_rows: int = 16384) -> DataFrame:
     """Approximate ``k`` nearest communities by cosine via k-means cells and multi-probe search.
 
     The returned similarities are exact cosines of the returned pairs; only the candidate set is
@@ -132,7 +136,7 @@ def approximate_neighbours(communities: DataFrame, k: int = 10, min_candidates:
         part = vectors.where(F.col("dim") == dim)
         n = part.count()
         cells = max(1, int(math.sqrt(n)))
-        probe = min(cells, max(probes, math.ceil(cells * min(1.0, min_candidates / max(n, 1)))))
+        probe = min(cells, math.ceil(2 * math.sqrt(cells)))
         if cells > 1:
             model = KMeans(k=cells, seed=seed, distanceMeasure="cosine", featuresCol="_features", maxIter=20).fit(
                 part.select(array_to_vector("embedding").alias("_features")))
@@ -145,7 +149,15 @@ def approximate_neighbours(communities: DataFrame, k: int = 10, min_candidates:
         ).checkpoint()
         queries = assigned.select(F.explode("probes").alias("_cell"), "display_name", "embedding")
         members = assigned.select(F.col("home").alias("_cell"), "display_name", "embedding")
-        pairs = queries.groupBy("_cell").cogroup(members.groupBy("_cell")).applyInPandas(_topk_kernel(k), PAIR_SCHEMA)
+        asking, asked = _blocks(queries, "_q", block_rows), _blocks(members, "_c", block_rows)
+        sizes = asking.groupBy("_cell").agg(F.max("_q_blocks").alias("_qs")).join(
+            asked.groupBy("_cell").agg(F.max("_c_blocks").alias("_cs")), "_cell")
+        left = asking.join(sizes, "_cell").withColumn("_c", F.explode(F.sequence(F.lit(0), F.col("_cs") - 1)))
+        right = asked.join(sizes, "_cell").withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)))
+        # new names for old columns: both sides descend from the same rows
+        columns = [F.col(c).alias(c) for c in ("_cell", "_q", "_c", "display_name", "embedding")]
+        pairs = (left.select(columns).groupBy("_cell", "_q", "_c").cogroup(right.select(columns).groupBy("_cell", "_q", "_c"))
+                 .applyInPandas(_topk_kernel(k), PAIR_SCHEMA))
         results = pairs if results is None else results.unionByName(pairs)
     if results is None:
         return communities.sparkSession.createDataFrame([], "display_name string, rank int, other string, similarity double")

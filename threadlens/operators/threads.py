@@ -72,15 +72,19 @@ def collect_comments(comments: DataFrame) -> DataFrame:
                     F.transform("_c", lambda s: F.struct(*[s[c].alias(c) for c in COMMENT_COLUMNS])).alias("comments")))
 
 
-def assemble_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Attach to each post the array of its comments; a post without comments gets ``[]``.
+def comments_of(posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
+    """One version of every comment under each of ``posts``.
 
-    Comments are first reduced to the posts being assembled (a semi-join on post id), so no
-    comment of an unselected post is shuffled into the collect.
+    Comments of other posts are dropped first (a semi-join on post id), so they never reach the
+    shuffle that chooses versions.
     """
     wanted = posts.select(F.col("id").alias("post_id")).distinct()
-    kept = comments.join(wanted, "post_id", "left_semi")
-    collected = collect_comments(kept)
+    return comment_records(current_comments(raw_comments.join(wanted, "post_id", "left_semi"), ("post_id", "id")))
+
+
+def assemble_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Attach to each post the array of its comments; a post without comments gets ``[]``."""
+    collected = collect_comments(comments)
     joined = posts.join(collected, posts["id"] == collected["_post_id"], "left")
     return joined.select(*POST_COLUMNS,
                          F.coalesce("comments", F.array().cast(ArrayType(COMMENT_FIELDS))).alias("comments"))
@@ -89,8 +93,7 @@ def assemble_threads(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def threads_for_posts(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     """A thread document for every distinct non-empty post id, holding all its comments."""
     posts = post_records(current_posts(raw_posts))
-    comments = comment_records(current_comments(raw_comments))
-    return assemble_threads(posts, comments)
+    return assemble_threads(posts, comments_of(posts, raw_comments))
 
 
 def manifest_communities(manifests: DataFrame) -> DataFrame:
@@ -106,7 +109,8 @@ def build_threads(raw_posts: DataFrame, raw_comments: DataFrame, communities: Da
     names, _ = broadcast_if_bounded(communities)
     candidates = current_posts(raw_posts, keep_empty_id=True, keep_null_id=True).join(names, "community", "left_semi")
     newest = valid_posts(latest_posts(candidates, n)).drop("rank")
-    return assemble_threads(post_records(newest), comment_records(current_comments(raw_comments)))
+    posts = post_records(newest)
+    return assemble_threads(posts, comments_of(posts, raw_comments))
 
 
 def posts_table(threads: DataFrame, now: dt.datetime | None = None) -> DataFrame:

@@ -109,13 +109,14 @@ def submitter_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_sentiment_share(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
-    """Share of each sentiment label estimated from a seeded Bernoulli sample of comments.
+    """Share of each sentiment label estimated from a seeded sample of comments.
 
-    The sample is drawn on the current comment versions and is repeatable for a fixed seed and
-    input layout. Only sampled rows are scored, so the scorer cost drops with the fraction.
+    A hash of comment id and seed decides, so a rerun takes the same comments however the input is
+    split, and the others are dropped in the scan, before versions are chosen and scored.
     """
-    comments = current_comments(read_table(spark, data_dir, "raw_comments"))
-    sample = classify_sentiment(comments.sample(withReplacement=False, fraction=fraction, seed=seed), "body")
+    drawn = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    comments = current_comments(read_table(spark, data_dir, "raw_comments").where(drawn))
+    sample = classify_sentiment(comments, "body")
     counts = sample.groupBy("sentiment").agg(F.count(F.lit(1)).alias("sampled"))
     # At most six label rows reach this window.
     return counts.withColumn("share", F.col("sampled") / F.sum("sampled").over(Window.partitionBy()))

@@ -47,6 +47,10 @@ CURRENT_COMMENTS = """current_comments AS (
       is_submitter ASC NULLS FIRST) AS _rn
     FROM raw_comments WHERE id IS NOT NULL) WHERE _rn = 1)"""
 
+#: The same choice within each post, for threads: an id seen under two posts stays in both.
+POST_COMMENTS = (CURRENT_COMMENTS.replace("current_comments AS", "post_comments AS")
+                 .replace("PARTITION BY id", "PARTITION BY post_id, id"))
+
 #: Comments-table rows of the landed documents (both ids present), with the document's community.
 LANDED_COMMENTS = """landed AS (
   SELECT post_id, community, c.id AS comment_id, c.body AS comment_body, c.created_utc
