@@ -36,7 +36,7 @@ def test_model_scorer_runs_inference_once(spark, sf001):
 def test_topic_search_is_not_a_cartesian_product(spark, sf001):
     text = plan(disc.search_with_fallback(read_table(spark, sf001, "communities"), read_table(spark, sf001, "topics")))
     assert "CartesianProduct" not in text
-    assert "BroadcastNestedLoopJoin" in text
+    assert "BroadcastHashJoin" in text and "Contains(_text" in text
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
