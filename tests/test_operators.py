@@ -213,6 +213,13 @@ def test_flatten_reply_trees(spark):
              ("p2", None), ("p3", "[]"), ("p4", '[{"id": "x", "replies": ['), ("p5", json.dumps([deep])),
              ("p1", json.dumps([{"id": "r"}]))]
     df = spark.createDataFrame(trees, "post_id string, replies string")
+    # Made-up damage: a tree of 20,000 levels, the same with its end missing, and half of an emoji.
+    deepest = '[{"id": "n", "score": 2, "replies": ' * 20000 + "[]" + "}]" * 20000
+    odd = spark.createDataFrame([("q1", deepest), ("q2", deepest[:-1]), ("q3", '[{"id": "s", "body": "a\\ud83d"}]')], df.schema)
+    odd_rows = flatten_reply_tree_rows(odd).collect()
+    assert [r["depth"] for r in odd_rows if r["post_id"] == "q1"] == list(range(1, 20001))
+    assert [(r["id"], r["error"] is None) for r in odd_rows if r["post_id"] == "q2"] == [(None, False)]
+    assert [r["body"] for r in odd_rows if r["post_id"] == "q3"] == ["a\ufffd"]
     rows = flatten_reply_tree_rows(df).collect()
     ok = [r for r in rows if r["error"] is None]
     bad = [r for r in rows if r["error"] is not None]
@@ -259,14 +266,14 @@ def test_heavy_hitters_error_bound(spark):
     values = ["bot"] * 3000 + ["x"] * 800 + [f"u{rng.randrange(5000)}" for _ in range(20000)]
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "author string").repartition(4)
-    capacity = 50
-    est = {r["item"]: r["count"] for r in heavy_hitters(df, "author", capacity).collect()}
+    tracked = 500
+    est = {r["item"]: r["count"] for r in heavy_hitters(df, "author", 20, tracked).collect()}
     true = {}
     for v in values:
         true[v] = true.get(v, 0) + 1
-    bound = len(values) / (capacity + 1)
-    assert all(0 <= true[k] - est.get(k, 0) <= bound for k in true)
-    assert est["bot"] >= 3000 - bound
+    bound = 2.7 * len(values) / tracked
+    assert len(est) <= 20 and all(abs(true[k] - n) <= bound for k, n in est.items())
+    assert {"bot", "x"} <= set(est)
 
 
 def test_discrete_quantiles(spark):
@@ -277,8 +284,8 @@ def test_discrete_quantiles(spark):
     assert got == {"a": (100, 1, 2, 100), "b": (1, -5, -5, -5)}
 
 
-def test_minhash_overlap_finds_strong_pairs(spark):
-    from threadlens.operators.overlap import approximate_overlap_pairs
+def test_overlapping_pairs_are_all_found(spark):
+    from threadlens.operators.overlap import overlapping_pairs, rare_commenters
 
     rng = random.Random(11)
     sets = {}
@@ -294,7 +301,7 @@ def test_minhash_overlap_finds_strong_pairs(spark):
     sets["tiny"] = {"x", "y", "bot"}
     pairs = [(c, a) for c, members in sets.items() for a in members]
     df = spark.createDataFrame(pairs, "community string, author string")
-    got = {(r["community"], r["other"]): r["jaccard"] for r in approximate_overlap_pairs(df).collect()}
+    got = {(r["community"], r["other"]): r["jaccard"] for r in overlapping_pairs(df).collect()}
 
     def exact(a, b):
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
@@ -302,7 +309,20 @@ def test_minhash_overlap_finds_strong_pairs(spark):
     names = sorted(c for c in sets if len(sets[c]) >= 20)
     strong = {(a, b) for a in names for b in names if a < b and exact(a, b) >= 0.3}
     assert strong and strong <= set(got)
-    assert all(exact(a, b) >= 0.2 and abs(j - exact(a, b)) <= 0.05 for (a, b), j in got.items())
+    assert got == {(a, b): exact(a, b) for a in names for b in names if a < b and exact(a, b) >= 0.25}
+    rare = rare_commenters(df.join(df.groupBy("community").agg(F.count("*").alias("n")), "community"), 0.25)
+    assert "bot" not in {r["author"] for r in rare.where("n >= 20").collect()}
+
+
+def test_few_pairs_are_formed_through_heavy_authors(spark):
+    """Made-up moderators in ever different sets of 60 communities that all have five close partners."""
+    from threadlens.operators.overlap import heavy_only_pairs
+
+    info = spark.createDataFrame([(f"c{i:02d}", 100, [f"mod{j}" for j in range(7) if i >> j & 1]) for i in range(1, 61)],
+                                 "community string, n long, hs array<string>")
+    floor = info.select(F.col("community").alias("a"), F.lit(0.2).alias("floor"))
+    assert heavy_only_pairs(info, floor.limit(0), 5).count() > 2000
+    assert heavy_only_pairs(info, floor, 5).count() == 0
 
 
 def _brute_neighbours(rows, k):

@@ -7,6 +7,8 @@ plan; the fallback search runs only for topics the name search left without a us
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from threadlens.functions.categories import categorize
 from threadlens.functions.text import profile_text
 from threadlens.functions.vectors import (cosine_from_norms, cosine_similarity, popularity_score, relevance_score,
                                          vector_norm)
+from threadlens.operators.inference import embed_text
+from threadlens.operators.joins import broadcast_if_bounded
 from threadlens.operators.textsearch import contains_join
+from threadlens.session import ensure_checkpoint_dir
 
 MIN_SUBSCRIBERS = 5000
 TOP_K = 15
@@ -65,20 +70,25 @@ def search_with_fallback(communities: DataFrame, topics: DataFrame, minimum: int
     """Surviving candidates per topic with their ``source``: the name-search survivors when a
     topic has any, otherwise the text-search survivors. The two never mix within a topic.
 
-    The profile text starts with the name, so every name hit is also a profile-text hit: one
-    join against the profile text finds both, each hit is flagged when the name alone contains
-    the topic, and a per-topic aggregate (partial, so a broad topic is not gathered in one task)
-    decides which source the topic uses. A topic listed with several vectors counts once, with the
-    least of them.
+    A first search over names alone, without vectors or descriptions, lists the topics that have such a
+    survivor. The search over profile texts then finds all candidates: the text starts with the name, so
+    for listed topics it keeps the hits whose name contains the topic. A topic listed with several vectors
+    counts once, with the least of them.
     """
-    topics = (distinct_topics(topics).groupBy("topic").agg(F.min("topic_embedding").alias("topic_embedding"))).withColumn("_tnorm", vector_norm(F.col("topic_embedding")))
-    pool = filter_min_subscribers(communities, minimum).withColumn("_cnorm", vector_norm(F.col("embedding")))
-    hits = scoreable(search_by_text(pool, topics), minimum).withColumn(
-        "_by_name", F.lower(F.col("display_name")).contains(F.lower(F.col("topic"))))
-    named = hits.groupBy("topic").agg(F.max("_by_name").alias("_named"))
-    chosen = hits.join(named, "topic").where(~F.col("_named") | F.col("_by_name"))
+    ensure_checkpoint_dir(communities.sparkSession)
+    topics = distinct_topics(topics).groupBy("topic").agg(F.min("topic_embedding").alias("topic_embedding"))
+    pool = filter_min_subscribers(communities, minimum)
+    named_hits = search_by_name(pool.select("display_name", F.size("embedding").alias("_dim")),
+                                topics.select("topic", F.size("topic_embedding").alias("_topic_dim")))
+    named = (named_hits.where((F.col("_dim") >= 0) & (F.col("_dim") == F.col("_topic_dim")))
+             .select("topic", F.lit(True).alias("_named")).distinct().checkpoint())
+    flags, _ = broadcast_if_bounded(named)
+    hits = scoreable(search_by_text(pool.withColumn("_cnorm", vector_norm(F.col("embedding"))),
+                                    topics.withColumn("_tnorm", vector_norm(F.col("topic_embedding")))), minimum)
+    by_name = F.lower("display_name").contains(F.lower("topic"))
+    chosen = hits.join(flags, "topic", "left").where(F.col("_named").isNull() | by_name)
     source = F.when(F.col("_named"), F.lit(SOURCE_NAME)).otherwise(F.lit(SOURCE_TEXT))
-    return chosen.withColumn("source", source).drop("_by_name", "_named")
+    return chosen.withColumn("source", source).drop("_named")
 
 
 def score_communities(candidates: DataFrame) -> DataFrame:
@@ -100,7 +110,19 @@ def score_communities(candidates: DataFrame) -> DataFrame:
     return scored.withColumn("score", relevance_score(F.col("similarity"), F.col("popularity")))
 
 
-def scored_candidates(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS) -> DataFrame:
+def with_vectors(communities: DataFrame, topics: DataFrame, encoder_loader: Callable) -> tuple[DataFrame, DataFrame]:
+    """Both tables with vectors computed from their texts (profile text and topic) by one encoder
+    (see ``operators.inference``), in place of any that they hold."""
+    profiles = communities.withColumn("_profile", profile_text(F.col("display_name"), F.col("title"), F.col("public_description")))
+    return (embed_text(profiles, "_profile", encoder_loader).drop("_profile"),
+            embed_text(topics.select("topic").distinct(), "topic", encoder_loader, out_col="topic_embedding"))
+
+
+def scored_candidates(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS,
+                      encoder_loader: Callable | None = None) -> DataFrame:
+    """Search and score in one go, over stored vectors or, given an encoder, over vectors of the texts."""
+    if encoder_loader:
+        communities, topics = with_vectors(filter_min_subscribers(communities, minimum), topics, encoder_loader)
     return score_communities(search_with_fallback(communities, topics, minimum))
 
 
@@ -117,8 +139,10 @@ def rank_within_category(scored: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def find_communities(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS, k: int = TOP_K) -> DataFrame:
-    """The whole discovery stage in one lazy plan."""
-    return rank_within_category(scored_candidates(communities, topics, minimum), k)
+    """The whole discovery stage. The scored candidates are stored once, without vectors, since
+    ranking reads them twice."""
+    scored = scored_candidates(communities, topics, minimum).drop("embedding", "topic_embedding")
+    return rank_within_category(scored.checkpoint(), k)
 
 
 def group_by_category(scored: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ the partner falls with the partner's size, so only the ``k + 1`` smallest commun
 heavy set can enter any top-k list; those are paired with each community whose heavy set
 intersects theirs.
 
-The approximate form uses MinHash banding (``r`` hashes per band, ``b`` bands) to propose
-candidate pairs and then measures each candidate's Jaccard exactly.
+For all pairs above a fixed Jaccard, only the rarest commenters of each community propose partners.
 """
 
 from __future__ import annotations
@@ -60,62 +59,79 @@ def exact_overlap_topk(incidence: DataFrame, k: int = 5, heavy_degree: int = HEA
     exact = (light_pairs.join(ia, "a").join(ib, "b")
              .select("a", "b", (F.col("_l") + F.size(F.array_intersect("hs_a", "hs_b"))).alias("shared"), "n_a", "n_b"))
 
+    best_light = _top_pairs(exact.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b"))), k)
     if marked.where(F.col("_heavy")).isEmpty():
-        return _top_pairs(exact, k)
+        return best_light
+    best_light = best_light.checkpoint()
 
-    # Pairs through heavy authors only: the k + 1 smallest communities of each heavy set.
+    # A pair found both ways keeps its exact count (the larger); a partial aggregate, not a sort.
+    found = best_light.select(F.col("community").alias("a"), F.col("other").alias("b"), "shared", "jaccard")
+    floor = best_light.where(F.col("rank") == k).select(F.col("community").alias("a"), F.col("jaccard").alias("floor"))
+    either = found.unionByName(heavy_only_pairs(info, floor, k)).groupBy("a", "b").agg(
+        F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
+    return _top_pairs(either, k)
+
+
+def heavy_only_pairs(info: DataFrame, floor: DataFrame, k: int) -> DataFrame:
+    """Pairs that can enter a top-k list through heavy authors alone, with the heavy part of their overlap.
+
+    ``info`` holds each community's size ``n`` and heavy authors ``hs``; ``floor`` the Jaccard that
+    a partner of ``a`` must reach, where ``a`` has ``k`` partners already. Each community meets the k + 1
+    smallest of each heavy set, unless even sharing the whole set would stay below its floor."""
+    ia = (info.where(F.size("hs") > 0).select(F.col("community").alias("a"), F.col("n").alias("n_a"), F.col("hs").alias("hs_a"))
+          .join(floor, "a", "left"))
+    reachable = lambda shared, n_b: F.col("floor").isNull() | (_jaccard(shared, F.col("n_a"), n_b) >= F.col("floor"))
+    able = ia.where(reachable(F.size("hs_a"), F.size("hs_a")))
     groups = info.where(F.size("hs") > 0).withColumn(
         "_r", F.row_number().over(Window.partitionBy("hs").orderBy("n", "community")))
     best = groups.where(F.col("_r") <= k + 1).select(F.col("community").alias("b"), F.col("n").alias("n_b"),
                                                       F.col("hs").alias("hs_b"))
-    set_keys = best.select("hs_b").distinct().select("hs_b", F.explode("hs_b").alias("_x"))
-    reach = (ia.where(F.size("hs_a") > 0).select("a", "n_a", "hs_a", F.explode("hs_a").alias("_x"))
-             .join(set_keys, "_x").select("a", "n_a", "hs_a", "hs_b").distinct())
-    heavy_only = (reach.join(best, "hs_b").where(F.col("a") != F.col("b"))
-                  .select("a", "b", F.size(F.array_intersect("hs_a", "hs_b")).alias("shared"), "n_a", "n_b"))
-
-    # A pair found both ways keeps its exact count (the larger); a partial aggregate, not a sort.
-    best_per_pair = exact.unionByName(heavy_only).groupBy("a", "b").agg(
-        F.max("shared").alias("shared"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
-    return _top_pairs(best_per_pair, k)
+    # the smallest community of a set bounds what the set can offer
+    set_keys = best.groupBy("hs_b").agg(F.min("n_b").alias("_least")).select("hs_b", "_least", F.explode("hs_b").alias("_x"))
+    reach = (able.select("*", F.explode("hs_a").alias("_x")).join(set_keys, "_x")
+             .where(reachable(F.least(F.size("hs_a"), F.size("hs_b")), F.col("_least")))
+             .select("a", "n_a", "hs_a", "floor", "hs_b").distinct())
+    pairs = (reach.join(best, "hs_b").where(F.col("a") != F.col("b"))
+             .withColumn("shared", F.size(F.array_intersect("hs_a", "hs_b"))).where(reachable(F.col("shared"), F.col("n_b"))))
+    return pairs.select("a", "b", F.col("shared").cast("long").alias("shared"), _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")).alias("jaccard"))
 
 
-def _top_pairs(pairs: DataFrame, k: int) -> DataFrame:
-    scored = pairs.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
+def _top_pairs(scored: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("a").alias("community"), "rank", F.col("b").alias("other"),
                          F.col("shared").cast("long").alias("shared"), "jaccard")
 
 
-def minhash_candidates(incidence: DataFrame, bands: int = 64, rows: int = 2) -> DataFrame:
-    """Candidate pairs (a < b) that agree on all ``rows`` min-hashes of at least one band."""
-    hashes = bands * rows
-    ids = F.sequence(F.lit(0), F.lit(hashes - 1))
-    per_hash = (incidence.select("community", F.explode(ids).alias("_h"), "author")
-                .groupBy("community", "_h").agg(F.min(F.xxhash64(F.col("_h"), F.col("author"))).alias("_m")))
-    banded = (per_hash.withColumn("_band", F.floor(F.col("_h") / rows))
-              .groupBy("community", "_band")
-              .agg(F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("_h", "_m"))), lambda s: s["_m"])).alias("_key")))
-    left = banded.select(F.col("community").alias("a"), "_band", "_key")
-    right = banded.select(F.col("community").alias("b"), "_band", "_key")
-    return left.join(right, ["_band", "_key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-
-def approximate_overlap_pairs(incidence: DataFrame, min_commenters: int = 20, threshold: float = 0.25,
-                              bands: int = 64, rows: int = 2) -> DataFrame:
-    """Pairs of communities (each with at least ``min_commenters``) whose commenter Jaccard is at
-    least ``threshold``, proposed by MinHash banding and then measured exactly."""
+def rare_commenters(members: DataFrame, threshold: float) -> DataFrame:
+    """Enough of each community's rarest commenters to meet every partner of Jaccard ``threshold``.
+
+    With commenters in one order, rarest first, two sets of that Jaccard share one of the first
+    n - ceil(threshold * n) + 1 of each. The order is by communities per author, then by hash bucket; the cut is
+    made on counts per bucket, so that no community is sorted whole, and takes the last bucket entirely."""
+    degree = members.groupBy("author").agg(F.count(F.lit(1)).alias("_deg"))
+    ordered = members.join(degree, "author").withColumn("_at", F.struct("_deg", F.pmod(F.xxhash64("author"), F.lit(1024)).alias("_h")))
+    buckets = ordered.groupBy("community", "n", "_at").agg(F.count(F.lit(1)).alias("_c"))
+    before = F.sum("_c").over(Window.partitionBy("community").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")
+    needed = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
+    last = buckets.withColumn("_before", before).where(F.col("_before") < needed).groupBy("community").agg(F.max("_at").alias("_last"))
+    return ordered.join(last, "community").where((F.col("_at") <= F.col("_last")) & (F.col("_deg") > 1)).select("community", "n", "author")
+
+
+def overlapping_pairs(incidence: DataFrame, min_commenters: int = 20, threshold: float = 0.25) -> DataFrame:
+    """All pairs of communities (each with at least ``min_commenters``) whose commenter Jaccard is at
+    least ``threshold``, proposed by their rarest commenters and then measured exactly. An author
+    active everywhere proposes nobody unless a community has hardly any other commenters."""
     ensure_checkpoint_dir(incidence.sparkSession)
-    incidence = incidence.checkpoint()
     sizes = incidence.groupBy("community").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commenters)
-    members = incidence.join(sizes.select("community"), "community")
-    candidates = minhash_candidates(members, bands, rows)
-    a_members = members.select(F.col("community").alias("a"), "author")
-    b_members = members.select(F.col("community").alias("b"), "author")
+    members = incidence.join(sizes, "community").checkpoint()
+    rare = rare_commenters(members, threshold).checkpoint()
+    a_rare, b_rare = (rare.select(F.col("community").alias(side), F.col("n").alias(f"n_{side}"), "author") for side in "ab")
+    candidates = (a_rare.join(b_rare, "author")
+                  .where((F.col("a") < F.col("b")) & (F.col("n_a") >= threshold * F.col("n_b")) & (F.col("n_b") >= threshold * F.col("n_a")))
+                  .select("a", "b", "n_a", "n_b").distinct())
+    a_members, b_members = (members.select(F.col("community").alias(side), "author") for side in "ab")
     shared = (candidates.join(a_members, "a").join(b_members, ["b", "author"])
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
-    na = sizes.select(F.col("community").alias("a"), F.col("n").alias("n_a"))
-    nb = sizes.select(F.col("community").alias("b"), F.col("n").alias("n_b"))
-    scored = shared.join(na, "a").join(nb, "b").withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
+              .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared")))
+    scored = shared.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
     return scored.where(F.col("jaccard") >= threshold).select(F.col("a").alias("community"), F.col("b").alias("other"), "jaccard")

@@ -5,8 +5,7 @@
 - Quantiles: comment counts per (community, score) followed by a running sum within the
   community; the result is an observed score with exact rank, from a table whose size is
   bounded by the number of distinct scores rather than the number of comments.
-- Heavy hitters: Misra-Gries summaries of ``capacity`` counters built per partition in Arrow
-  batches and summed; every estimate undercounts by at most N / (capacity + 1).
+- Heavy hitters: Spark's frequent-items sketch, one per task, merged.
 """
 
 from __future__ import annotations
@@ -34,24 +33,10 @@ def discrete_quantiles(counts: DataFrame, group: str, value: str, weight: str, q
     return running.groupBy(group).agg(F.first("_n").alias("_n"), *picks)
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarise(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        for batch in batches:
-            for key, count in batch[column].dropna().value_counts().items():
-                counters[key] = counters.get(key, 0) + int(count)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame({"item": pd.Series(list(counters.keys()), dtype=object),
-                            "count": pd.Series(list(counters.values()), dtype="int64")})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
-    """Approximate counts of the most frequent values of ``column`` (non-null): each task keeps
-    at most ``capacity`` counters; the per-task summaries are summed by value."""
-    summaries = df.select(column).mapInPandas(_misra_gries(column, capacity), "item string, count long")
-    return summaries.groupBy("item").agg(F.sum("count").alias("count"))
+def heavy_hitters(df: DataFrame, column: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column`` as (item, count), estimated by a
+    frequent-items sketch of ``tracked`` counters per task. A count is off by at most about
+    2.7 / ``tracked`` of all rows."""
+    top = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_item")).agg(
+        F.expr(f"approx_top_k(_item, {int(k)}, {int(tracked)})").alias("_top"))
+    return top.select(F.inline("_top"))

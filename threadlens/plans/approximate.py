@@ -35,12 +35,11 @@ def approx_comment_score_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return q.select("community", F.col("_n").cast("long").alias("comments"), "p50", "p90", "p99")
 
 
-def approx_top_commenters(spark: SparkSession, data_dir: str, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_commenters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most prolific commenters with counts, from bounded-memory summaries."""
-    counts = sketches.heavy_hitters(read_table(spark, data_dir, "raw_comments"), "author", capacity)
-    # The top-k report: a limit is the feature here, and at most k rows reach the window.
-    top = counts.orderBy(F.desc("count"), F.asc("item")).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))).alias("rank"),
+    counts = sketches.heavy_hitters(read_table(spark, data_dir, "raw_comments"), "author", k)
+    # At most k rows reach the window.
+    return counts.select(F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))).alias("rank"),
                       F.col("item").alias("author"), F.col("count").alias("comments"))
 
 
@@ -68,8 +67,8 @@ def community_commenter_overlap(spark: SparkSession, data_dir: str, k: int = 5,
 
 
 def approx_community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of sizeable communities with strongly overlapping commenters (MinHash candidates)."""
-    return overlap.approximate_overlap_pairs(_incidence(spark, data_dir))
+    """Pairs of sizeable communities with strongly overlapping commenters (Jaccard of a quarter or more)."""
+    return overlap.overlapping_pairs(_incidence(spark, data_dir))
 
 
 # Reference SQL (DuckDB) stating what the exact jobs above return.

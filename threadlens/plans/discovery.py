@@ -146,7 +146,7 @@ TEXT_SEARCH_SQL = """
 SELECT DISTINCT t.topic, c.display_name FROM topics t JOIN communities c
   ON contains(lower(concat_ws(' ', c.display_name, c.title, c.public_description)), lower(t.topic)) WHERE t.topic IS NOT NULL"""
 
-SCORED_CANDIDATES = f"""t AS (SELECT DISTINCT topic, topic_embedding FROM topics WHERE topic IS NOT NULL),
+SCORED_CANDIDATES = f"""t AS (SELECT topic, min(topic_embedding) AS topic_embedding FROM topics WHERE topic IS NOT NULL GROUP BY topic),
 pool AS (SELECT * FROM communities WHERE subscribers >= 5000 AND embedding IS NOT NULL),
 by_name AS (SELECT t.*, c.*, 'name' AS source FROM t JOIN pool c ON contains(lower(c.display_name), lower(t.topic))
             WHERE t.topic_embedding IS NOT NULL AND len(t.topic_embedding) = len(c.embedding)),

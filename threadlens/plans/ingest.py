@@ -98,7 +98,7 @@ def export_thread_files(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = docs.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("landed_at"))))
     latest = latest.where(F.col("_n") == 1).select(*THREAD_COLUMNS)
     folder = run_folder(spark, "export_thread_files")
-    write_thread_files(latest, folder, parallelism=spark.sparkContext.defaultParallelism * 2).count()
+    write_thread_files(latest, folder, parallelism=int(spark.conf.get("spark.sql.shuffle.partitions"))).count()
     return read_thread_files(spark, folder)
 
 
@@ -108,9 +108,9 @@ def write_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = posts_table(landed_documents(spark, data_dir))
     accepted, _ = conform_to_table(rows, POSTS_TABLE)
     folder = run_folder(spark, "write_posts_by_day")
-    # Sorting by the partition column inside each task keeps one open file per task.
+    # Each day's rows come together in files of a sensible size; a large day is split over tasks.
     (accepted.withColumn("post_day", timestamp_utc_day(F.col("post_date")))
-     .sortWithinPartitions("post_day").write.partitionBy("post_day").parquet(folder))
+     .hint("rebalance", "post_day").write.partitionBy("post_day").parquet(folder))
     written = spark.read.schema(T.StructType(POSTS_TABLE.fields + [T.StructField("post_day", T.DateType())])).parquet(folder)
     return written.groupBy("post_day").agg(F.count(F.lit(1)).alias("posts"))
 
@@ -121,13 +121,11 @@ def _stored_posts(merged: DataFrame) -> DataFrame:
 
 
 def upsert_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fetched posts into an empty posts table keyed by id, then merge the same rows again:
-    the second merge must change nothing. Returns the final generation."""
+    """Merge fetched posts into an empty posts table keyed by id and return it. Merging
+    the same rows again would change nothing (see ``operators.merge``)."""
     raw = read_table(spark, data_dir, "raw_posts").where(F.col("id").isNotNull() & (F.col("id") != ""))
     folder = run_folder(spark, "upsert_posts_by_id")
-    merge_into_generation(spark, None, raw, ["id"], post_version_order(), f"{folder}/gen-1", _stored_posts)
-    again = _stored_posts(raw)
-    final = merge_into_generation(spark, f"{folder}/gen-1", again, ["id"], post_version_order(), f"{folder}/gen-2")
+    final = merge_into_generation(spark, None, raw, ["id"], post_version_order(), f"{folder}/gen-1", _stored_posts)
     return final.drop("created_utc")
 
 
@@ -137,13 +135,11 @@ def _stored_comments(merged: DataFrame) -> DataFrame:
 
 
 def upsert_comments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fetched and edited comments into an empty comments table keyed by comment id, then
-    merge the same rows again (a no-op). Returns the final generation."""
+    """Merge fetched and edited comments into an empty comments table keyed by comment id and
+    return it; like posts, they can be merged again without a change."""
     raw = read_table(spark, data_dir, "raw_comments").where(F.col("id").isNotNull())
     folder = run_folder(spark, "upsert_comments_by_id")
-    merge_into_generation(spark, None, raw, ["id"], comment_version_order(), f"{folder}/gen-1", _stored_comments)
-    again = _stored_comments(raw)
-    final = merge_into_generation(spark, f"{folder}/gen-1", again, ["id"], comment_version_order(), f"{folder}/gen-2")
+    final = merge_into_generation(spark, None, raw, ["id"], comment_version_order(), f"{folder}/gen-1", _stored_comments)
     return final.select("id", "post_id", "author", "body", "score", "comment_date", "parent_id", "is_submitter")
 
 
