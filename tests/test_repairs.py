@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.operators.discovery import search_with_fallback
-from threadlens.operators.inference import embed_text
+from threadlens.operators.discovery import scored_candidates, search_with_fallback
+from threadlens.operators.inference import embed_text, hashing_encoder
 from threadlens.operators.threads import threads_for_posts
 from threadlens.plans import engagement, sentiment_reports
-from threadlens.schemas import TABLES
+from threadlens.schemas import POSTS_TABLE, TABLES
 from threadlens.sources.contracts import conform_to_table
+from threadlens.sources.manifests import require_lists
 from threadlens.sources.tables import read_table
-from threadlens.streaming.ingest import ingest_threads, read_thread_stream
+from threadlens.streaming.ingest import ingest_threads, read_stream_table, read_thread_stream
 
 
 def test_a_comment_id_under_two_posts_stays_in_both_threads(spark):
@@ -66,3 +67,24 @@ def test_the_sample_does_not_depend_on_partitions(spark, sf001, fraction, monkey
     first = sorted(map(tuple, sentiment_reports.sampled_sentiment_share(spark, sf001, fraction).collect()))
     monkeypatch.setattr(sentiment_reports, "read_table", lambda *a: read_table(*a).repartition(7, F.rand()))
     assert sorted(map(tuple, sentiment_reports.sampled_sentiment_share(spark, sf001, fraction).collect())) == first
+
+
+def test_scores_can_start_from_texts(spark, sf001):
+    communities = read_table(spark, sf001, "communities").drop("embedding")
+    name = communities.where("subscribers > 5000").first()["display_name"]
+    topics = spark.createDataFrame([(name,)], "topic string")
+    found = scored_candidates(communities, topics, encoder_loader=hashing_encoder()).collect()
+    assert name in {r["display_name"] for r in found} and all(-1.001 <= r["similarity"] <= 1.001 for r in found)
+
+
+def test_streamed_tables_can_take_another_format(spark, scratch):
+    spark.createDataFrame([(json.dumps({"id": "one", "community": "c", "comments": []}),)], "value string").write.text(f"{scratch}/in")
+    ingest_threads(read_thread_stream(spark, f"{scratch}/in"), f"{scratch}/posts", f"{scratch}/comments", f"{scratch}/checkpoint",
+                   trigger={"availableNow": True}, sink_format="orc", sink_options={"compression": "zlib"}).awaitTermination()
+    assert [r["id"] for r in read_stream_table(spark, f"{scratch}/posts", POSTS_TABLE, "orc").collect()] == ["one"]
+
+
+def test_strict_reading_fails_on_a_missing_list(spark):
+    manifests = spark.createDataFrame([("made up", None)], "subject string, all_communities array<string>")
+    with pytest.raises(Exception, match="manifest without a community list"):
+        require_lists(manifests).collect()
