@@ -206,3 +206,10 @@ def test_url_filters_follow_the_lists_in_time(spark):
     judged = url_filters.judge_captures(spark.createDataFrame([(*a, "clash") for a in asked], "url string, fetched_at int, host string"), entries)
     assert Counter((r.url, r.fetched_at, r.blocked_by) for r in judged.collect()) == Counter(
         (url, at, by) for (url, at), by in zip(asked, [None, "ads", "ads", None, "spam", None, None, None], strict=True))
+
+
+def test_url_filters_know_deep_paths_and_their_case(spark):
+    entries = spark.createDataFrame([("l", entry, 1, True) for entry in ("A.org/x/y/z/deep", "B.org/Warez", "c.org/dir/")], "list_name string, entry string, changed_at int, listed boolean")
+    urls = {"http://a.org/x/y/z/deep/er?q": True, "http://a.org/x/y/z": False, "http://b.ORG/Warez/x": True, "http://b.org/warez/x": False, "http://c.org/dir/x": True}
+    judged = url_filters.judge_captures(spark.createDataFrame([(url, 2) for url in urls], "url string, fetched_at int"), entries)
+    assert {r.url: r.blocked for r in judged.collect()} == urls

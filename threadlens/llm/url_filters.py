@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: An entry may name up to this many leading path segments of a host.
-PATH_DEPTH = 2
-
 
 def url_host(url: Column) -> Column:
     """Lower-case host without port, credentials or final dot; null where there is none."""
@@ -16,20 +13,26 @@ def url_host(url: Column) -> Column:
 
 
 def url_keys(url: Column) -> Column:
-    """What an entry may name to cover ``url``: its host, each parent domain and path beginnings.
+    """What an entry may name to cover ``url``: its host, each parent domain and all path beginnings.
 
-    ``http://a.b.org/x/y/z`` gives ``a.b.org``, ``b.org``, ``a.b.org/x`` and ``a.b.org/x/y``.
+    ``http://a.b.org/x/Y`` gives ``a.b.org``, ``b.org``, ``a.b.org/x`` and ``a.b.org/x/Y``.
     """
     host = url_host(url)
     labels = F.split(host, r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(url, r"^[^/]*//[^/?#]+/([^?#]*)", 1)
-    segments = F.filter(F.slice(F.split(path, "/"), 1, PATH_DEPTH), lambda part: part != "")
+    segments = F.filter(F.split(path, "/"), lambda part: part != "")
     paths = F.transform(segments, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(segments, 1, i + 1), "/")))
     return F.array_distinct(F.concat(parents, paths))
 
 
+def entry_key(entry: Column) -> Column:
+    """``entry`` as ``url_keys`` writes it: the host in lower case, the path as it is, without empty segments."""
+    segments = F.filter(F.split(entry, "/"), lambda part: part != "")
+    return F.array_join(F.transform(segments, lambda part, i: F.when(i == 0, F.lower(part)).otherwise(part)), "/")
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated changes into the intervals in which an entry is in force.
 
@@ -38,7 +41,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     force. Of changes at the same moment an addition wins; changes that alter nothing are dropped, so
     intervals of one entry never touch. Rows with a null in any of the columns are left out.
     """
-    known = entries.select("list_name", F.lower("entry").alias("entry"), "changed_at", "listed").na.drop()
+    known = entries.select("list_name", entry_key(F.col("entry")).alias("entry"), "changed_at", "listed").na.drop()
     moments = known.groupBy("list_name", "entry", "changed_at").agg(F.max("listed").alias("listed"))
     in_time = Window.partitionBy("list_name", "entry").orderBy("changed_at")
     turns = (moments.withColumn("before", F.coalesce(F.lag("listed").over(in_time), F.lit(False)))
