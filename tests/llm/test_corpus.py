@@ -1,5 +1,6 @@
 """The corpus operators against plain readings of what they promise, on small texts made up for the tests."""
 
+import base64
 import hashlib
 import os
 import random
@@ -117,6 +118,26 @@ def test_quality_rules(docs, rows, empty):
     assert compression.quality_rules(empty).count() == 0
 
 
+def test_encoded_text_is_told_from_prose(spark):
+    """Base64 and random characters, made up here, fail at every length; the same sentences in several scripts stay."""
+    draw, made = random.Random(8), []
+    for n in (100, 150, 300, 700, 1000, 3000, 5000, 20_000, 100_000):
+        width = min(n // 21 - 1, 30)
+        for text in (base64.b64encode(draw.randbytes(n)).decode(), "".join(chr(draw.randrange(33, 127)) for _ in range(n))):
+            made.append(" ".join(text[i:i + width] for i in range(0, n, width))[:n])
+    prose = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience and should act towards one another in a spirit of brotherhood.",
+        "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt und sollen einander im Geiste der Brüderlichkeit begegnen.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.",
+        "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء. لكل فرد الحق في الحياة والحرية وسلامة شخصه.",
+        "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며 서로 형제애의 정신으로 행동하여야 한다.",
+        *(" ".join(words(n, n)) for n in (100, 400, 2000, 20_000))]
+    judged = compression.quality_rules(spark.createDataFrame(list(enumerate(made + prose)), "doc_id long, text string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == set(range(len(made), len(made + prose)))
+    assert all(r.bad_chunks == (r.doc_id < len(made)) for r in judged if r.word_chars > 4096)
+
+
 def test_quality_votes(spark, empty):
     """Decorated text is told from plain text on rows that were not learned from."""
     texts = [(i, " ".join(w + "###" * (i % 2) for w in words(i, 60)), None, None, None, None) for i in range(120)]

@@ -15,9 +15,12 @@ from threadlens.llm.textbytes import parts, text_bytes, window_hashes, word_hash
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 CHUNK_BYTES = 4096
-#: Least and greatest compressed share of a text or chunk, by its length in bytes up to the next
-#: entry. Short texts compress badly, so their band starts higher and has no top.
-BANDS = [(0, 0.0, 9.0), (128, 0.4, 1.1), (512, 0.38, 0.95), (2048, 0.34, 0.85), (8192, 0.3, 0.8), (65536, 0.25, 0.8)]
+#: Least compressed share of a text or chunk, by its length in bytes up to the next entry.
+LEAST_SHARE = [(0, 0.0), (128, 0.4), (512, 0.38), (2048, 0.34), (8192, 0.3), (65536, 0.25)]
+#: Greatest compressed share at some lengths, on a line between them: below that of base64 in words of any
+#: length, above that of prose in Latin, Cyrillic and Korean script. Below 64 bytes nothing compresses.
+GREATEST_SHARE = [(0, 9.0), (64, 1.05), (96, 1.01), (128, 0.985), (160, 0.96), (200, 0.93), (256, 0.905), (400, 0.865), (512, 0.835), (800, 0.79), (1024, 0.77),
+                  (2048, 0.71), (4096, 0.65)]
 #: A text fails when more than this share of its full chunks lies outside their band.
 BAD_CHUNKS = 0.5
 
@@ -37,8 +40,8 @@ def repeated_words(words: np.ndarray, opens: np.ndarray, size: int = 8) -> np.nd
 
 
 def outside_band(ratio: float, size: int) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(BANDS) if size >= least)
-    return not low <= ratio <= high
+    low = next(share for length, share in reversed(LEAST_SHARE) if size >= length)
+    return not low <= ratio <= np.interp(size, *zip(*GREATEST_SHARE, strict=True))
 
 
 def quality_rules(docs: DataFrame) -> DataFrame:
