@@ -80,6 +80,17 @@ def test_repeated_passages(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_copies_of_a_text_are_ordered_once(spark, monkeypatch):
+    """However often a text is repeated, its passages meet those of an edited copy as single rows."""
+    said, ordered, order = words(800, 150), [], repeats.order_windows
+    edited = " ".join([*said[:75], "edited", *said[76:]])
+    monkeypatch.setattr(repeats, "order_windows", lambda rows, length: ordered.extend(rows.collect()) or order(rows, length))
+    docs = spark.createDataFrame([(i, " ".join(said)) for i in range(40)] + [(99, edited)], "doc_id long, text string").repartition(3)
+    kept = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()}
+    assert kept.pop(99) == b"edited" and set(kept.values()) == {b""}
+    assert 1 < len(ordered) == len({(r.text_key, r.first) for r in ordered})
+
+
 def test_near_duplicates(spark, docs, rows, empty):
     # a family of edited copies, of which only some are linked directly
     draw, family, base = random.Random(5), [], words(500, 120)

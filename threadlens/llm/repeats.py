@@ -216,7 +216,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     wanted = (wholes.join(unsettled, "digit")
               .select("at.text_key", F.struct("digit", "at.first", "at.last", (F.col("n") == 1).alias("alone")).alias("want"))
               .groupBy("text_key").agg(F.collect_list("want").alias("wanted")))
-    pieces = stored(cut_stretches(texts.drop("doc_id").join(wanted, "text_key"), length)
+    # every copy of a text gives the same pieces, of which one is enough
+    pieces = stored(cut_stretches(texts.drop("doc_id").join(wanted, "text_key"), length).dropDuplicates(["text_key", "first"])
                     .join(unsettled.where(F.col("around") > MOST_SURROUNDINGS).select("digit", F.lit(True).alias("many")), "digit", "left"), "repeats")
 
     alone = wholes.where("n = 1").select("digit", "whole")
