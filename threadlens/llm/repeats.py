@@ -1,8 +1,8 @@
 """Removal of every passage that occurs more than once in a corpus.
 
 A suffix array truncated to ``length`` bytes would put equal windows side by side. Only its groups of
-equal suffixes matter here, so suffixes are told apart digit by digit, most significant first, and each
-pass keeps only those that still have an equal:
+equal suffixes matter here, so none is ordered by its leading bytes: hashes of ever more text, called digits
+below, tell suffixes apart, and each pass keeps only those that still have an equal:
 
 1. Of the windows that overlap, equal ones select the same 64-byte run inside (the one with the least
    hash), so one such run stands for about 60 suffixes. Runs that occur once are done.
