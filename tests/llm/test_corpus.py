@@ -118,6 +118,14 @@ def test_near_duplicates(spark, docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_low_similarities_find_partners_of_other_sizes(spark):
+    """Each text and one three times as long that holds it are linked at 30 %."""
+    texts = [" ".join(words(900 + i, 400)) for i in range(12)]
+    rows = list(enumerate(texts)) + [(100 + i, text + " " + " ".join(words(950 + i, 850))) for i, text in enumerate(texts)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=30)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 100 for i, _ in rows}
+
+
 def test_quality_rules(docs, rows, empty):
     for row in compression.quality_rules(docs).where("doc_id is not null").collect():
         text = next(r[1] for r in rows if r[0] == row.doc_id) or ""

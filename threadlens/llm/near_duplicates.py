@@ -8,6 +8,7 @@ Members of one group are never compared with each other again: they are connecte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,8 @@ from threadlens.llm.exact_dedup import keep_listed
 from threadlens.llm.tables import stored
 from threadlens.llm.textbytes import mix, parts, text_bytes, window_hashes, word_hashes
 
-#: Shingles of a set that the first pass counts, on average; sets up to this size are counted whole.
-SAMPLE = 64
-#: A set stays when this share of its sample occurs elsewhere. A document with a partner shares 0.75 of its
-#: shingles, so the chance that 64 of them show less than 0.3 is below 10**-12.
-LEAST_SHARED = 0.3
+#: Chance to lose a linked text in the first pass, which counts a sample of its shingles, at most.
+LOSS = 5e-13
 HUB_KEYS = 4
 #: Bytes of sets that are compared with each other together.
 BLOCK = 1 << 19
@@ -46,7 +44,20 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def sketch_sets(texts: DataFrame, size: int) -> DataFrame:
+def sampling(percent: int) -> tuple[int, float]:
+    """How many shingles of a set the first pass counts on average, and the share of them that must occur elsewhere.
+
+    A set shares at least ``percent`` / 100 of its shingles with a partner; two fifths of that must show. The lower
+    the share, the larger the sample: 64 shingles from 75 % on, 310 at 30 %. Smaller sets are counted whole.
+    """
+    share, least = min(percent, 75) / 100, 2 * min(percent, 75) / 500
+    apart = least * math.log(least / share) + (1 - least) * math.log((1 - least) / (1 - share))
+    return math.ceil(-math.log(LOSS) / apart), least
+
+
+def sketch_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    sample, _ = sampling(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = 1 << 63
         for batch in batches:
@@ -57,9 +68,9 @@ def sketch_sets(texts: DataFrame, size: int) -> DataFrame:
                     if not n:
                         rows.append((0, 0, 0, [], []))
                         continue
-                    # a partner may be a third larger and must find these shingles in its own sample
-                    wide = np.searchsorted(tokens, np.uint64(min(span * SAMPLE * 4 // (3 * n), span - 1)), "right")
-                    own = np.searchsorted(tokens, np.uint64(min(span * SAMPLE // n, span - 1)), "right")
+                    # a partner may be larger by 100 / percent and must find these shingles in its own sample
+                    wide = np.searchsorted(tokens, np.uint64(min(span * sample * 100 // (percent * n), span - 1)), "right")
+                    own = np.searchsorted(tokens, np.uint64(min(span * sample // n, span - 1)), "right")
                     keys = [int(mix(tokens + np.uint64(k * 0x9E3779B97F4A7C15 % span)).min() >> np.uint64(1)) for k in range(1, HUB_KEYS + 1)]
                     name = int(mix(mix(tokens).sum(keepdims=True) + np.uint64(n))[0] >> np.uint64(1))
                     rows.append((n, name, int(own), tokens[:wide].view(np.int64), keys))
@@ -186,14 +197,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     """
     filled = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(filled).alias("text_key"), filled.alias("text"))
-    sketches = stored(sketch_sets(texts, size), "near-duplicates")
+    sketches = stored(sketch_sets(texts, size, percent), "near-duplicates")
     sets = stored(sketches.where("n > 0").dropDuplicates(["set_key"]), "near-duplicates")
 
     # sets of which too little occurs elsewhere have no partner
     sampled = sets.select("set_key", "own", F.posexplode("sample").alias("at", "token"))
     again = sampled.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
     likely = (sampled.where("at < own").join(again, "token").groupBy("set_key", "own")
-              .agg(F.count("*").alias("found"), F.sum("held").alias("held")).where(F.col("found") >= LEAST_SHARED * F.col("own"))
+              .agg(F.count("*").alias("found"), F.sum("held").alias("held")).where(F.col("found") >= sampling(percent)[1] * F.col("own"))
               .select("set_key", F.struct((F.col("found") / F.col("own")).alias("share"), "held").alias("central")))
     chosen = stored(sets.drop("sample", "own").join(likely, "set_key"), "near-duplicates")
     wanted = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), "set_key")
