@@ -118,6 +118,15 @@ def test_near_duplicates(spark, docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_unrelated_texts_without_an_id_of_their_own_all_stay(spark):
+    """Null and repeated ids do not make one group of texts that share nothing."""
+    texts = [" ".join(words(700 + i, 60)) for i in range(8)]
+    near = texts[0] + " more"
+    rows = [(None, t) for t in [*texts[:5], near, texts[1]]] + [(7, t) for t in texts[5:]] + [(8, texts[5] + " more")]
+    left = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.removesuffix(" more") for r in left) == sorted(texts)
+
+
 def test_low_similarities_find_partners_of_other_sizes(spark):
     """Each text and one three times as long that holds it are linked at 30 %."""
     texts = [" ".join(words(900 + i, 400)) for i in range(12)]

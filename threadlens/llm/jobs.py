@@ -101,4 +101,4 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
-    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir)).drop("text_key")
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir)).drop("component", "text_key")

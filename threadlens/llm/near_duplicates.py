@@ -187,13 +187,14 @@ def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, component_id, text_key`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, component, text_key`` for every row of ``docs``.
 
     A text's set holds its distinct runs of ``size`` lower-case words (A-Z only), or its whole sequence of
     fewer words. Two texts are linked when their sets' Jaccard similarity is at least ``percent`` / 100;
     ``component_id`` is the least ``doc_id`` reachable over links. A text without words, or null, is linked with
     nothing. Repeated rows are linked with each other; a null id is named only when its whole component has
-    none. Only ``doc_id`` and ``text`` are read.
+    none. As ids can be null or repeated, only ``component`` tells components apart; it is null for texts without
+    words. Only ``doc_id`` and ``text`` are read.
     """
     filled = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(filled).alias("text_key"), filled.alias("text"))
@@ -229,15 +230,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
                    .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
                    .withColumn("component", F.coalesce("component", "set_key")), "near-duplicates")
     least = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (named.where("n > 0").join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_key")
-            .unionByName(named.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"), "text_key")))
+    return (named.where("n > 0").join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id", "component", "text_key")
+            .unionByName(named.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"),
+                                                     F.lit(None).cast("long").alias("component"), "text_key")))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with the least ``doc_id`` stays."""
-    groups = stored(near_duplicate_groups(docs, percent, size).groupBy("component_id", "doc_id", F.col("text_key").alias("content"))
-                    .agg(F.count("*").alias("copies"), F.max("n_shingles").alias("n")), "near-duplicates")
-    first = (groups.where("n > 0 and doc_id <=> component_id").groupBy("component_id")
-             .agg(F.min_by(F.struct("doc_id", "content", "copies"), "content").alias("row")).select("row.*"))
-    alone = groups.where("n = 0").select("doc_id", "content", "copies")
+    """The rows of ``docs`` without near-duplicates: of each group the one with the least ``doc_id`` stays.
+
+    A row without an id stays only when its whole group has none.
+    """
+    groups = stored(near_duplicate_groups(docs, percent, size).groupBy("component", "doc_id", F.col("text_key").alias("content"))
+                    .agg(F.count("*").alias("copies")), "near-duplicates")
+    first = (groups.where("component is not null").groupBy("component")
+             .agg(F.min_by(F.struct("doc_id", "content", "copies"), F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("row")).select("row.*"))
+    alone = groups.where("component is null").select("doc_id", "content", "copies")
     return keep_listed(docs, first.unionByName(alone), F.xxhash64(F.coalesce("text", F.lit(""))))
