@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import byte_bpe, compression, exact_dedup, near_duplicates, packing, pii, quality, repeats, sharding
+from threadlens.llm import byte_bpe, compression, exact_dedup, line_dedup, near_duplicates, packing, pii, quality, repeats, sharding
 from threadlens.llm.tables import read_documents
 
 SHARDS = 40
@@ -102,3 +102,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir)).drop("component", "text_key")
+
+
+def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when lines of five or more documents stay in the last one only."""
+    return (line_dedup.drop_common_lines(read_documents(spark, data_dir))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
