@@ -178,15 +178,43 @@ def test_quality_votes(spark, empty):
     assert {r.score for r in quality.score_quality(docs, quality.learn(empty, labels)).collect()} == {0.5}
 
 
+def test_quality_can_show_in_the_wording(spark):
+    """Texts of the same form, of which the bad ones use other words."""
+    kinds = [["stone", "river", "cloud", "field", "grass"], ["prize", "bonus", "money", "click", "offer"]]
+    texts = [(i, " ".join(random.Random(i).choice(kinds[i % 2]) for _ in range(40))) for i in range(160)] + [(3, "stone " * 40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    space = quality.learn(docs, spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "doc_id long, quality int"))
+    again = quality.learn(docs.repartition(5), spark.createDataFrame([(i, 1 - i % 2) for i in range(80)], "doc_id long, quality int"))
+    assert np.array_equal(space.vectors, again.vectors)  # also where an id has several texts
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs.where("doc_id >= 80"), space).collect()}
+    assert all((score >= 0.5) == (i % 2 == 0) for i, score in scores.items())
+
+
 def test_byte_bpe_round_trip(docs, rows, empty):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).collect()
     assert Counter(bytes(r.bytes) for r in decoded) == Counter((row[1] or "").encode() for row in rows)
+    assert byte_bpe.encode_documents(empty, ranks).count() == byte_bpe.token_digests(empty, ranks).count() == 0
+
+
+def test_long_texts_are_encoded_as_a_whole(spark, monkeypatch):
+    """Parts of texts give the ids of the whole text, also where white space goes on for millions of characters."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(ranks, "rb") as file:
-        encoding = byte_bpe.load_encoding(file.read())
-    text = " ".join(words(7, 3000)) + "  \n 12 it's  " + "a b" * 50
-    assert [t for part in byte_bpe.safe_parts(text, 100) for t in encoding.encode_ordinary(part)] == encoding.encode_ordinary(text)
-    assert byte_bpe.encode_documents(empty, ranks).count() == 0
+        codec = byte_bpe.TextCodec(file.read())
+    draw, space = random.Random(1), "\t\n\v\f\r \x85\xa0\u2002\u2028\u3000\x1c\x1f"
+    texts = ["".join(draw.choice([draw.choice(space) * draw.choice([1, 1, 2, 9, 40]), "ab", "Été's", "12", "漢字", "!?'s", " a"]) for _ in range(draw.randint(0, 30))) for _ in range(1000)]
+    with monkeypatch.context() as patch:
+        patch.setattr(byte_bpe, "PART_CHARS", 5)
+        patch.setattr(byte_bpe, "LONG_SPACE", re.compile(byte_bpe.LONG_SPACE.pattern.replace("65536", "5")))
+        assert all(np.concatenate(list(codec.encode(text))).tolist() == codec.split.encode_ordinary(text) for text in texts)
+    texts = [*texts[:50], None, " \n" * 2_000_000 + "end", "x" + " " * 3_000_000]
+    for row in byte_bpe.token_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect():
+        text = texts[row.doc_id] or ""
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        if len(text) < 1_000_000:
+            ids = np.array(codec.split.encode_ordinary(text), "<u4")
+            assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
 
 
 def test_packing(docs, rows, empty):

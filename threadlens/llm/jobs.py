@@ -6,12 +6,8 @@ in place of long values such as token ids, so results stay small enough to compa
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +31,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and digests of every document's token ids, and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read_documents(spark, data_dir), ranks), ranks)
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [hashlib.sha256(np.asarray(row.values, "<u4")).hexdigest() for row in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids").value_lengths().cast("int64"), pa.array(ids, pa.string()), batch.column("text")], ["doc_id", "n_tokens", "ids_sha256", "text"])
-
-    return (decoded.select("doc_id", "ids", F.sha2("bytes", 256).alias("text"))
-            .mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, text string")
-            .withColumnRenamed("text", "decoded_sha256"))
+    return byte_bpe.token_digests(read_documents(spark, data_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +67,7 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and offsets of personal data in every document."""
-    found = pii.find_personal_data(read_documents(spark, data_dir), pii.fit_span_model(spark))
+    found = pii.find_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), pii.fit_span_model(spark))
 
     def listed(spans: str | Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

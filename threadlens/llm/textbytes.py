@@ -18,8 +18,10 @@ _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def parts(batch: pa.RecordBatch, column: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``size`` bytes of text each."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    """Slices of ``batch`` with about ``size`` bytes of text (or elements of arrays) each."""
+    held = batch.column(column)
+    lengths = pc.list_value_length(held) if pa.types.is_list(held.type) else pc.binary_length(held)
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
