@@ -19,7 +19,7 @@ from threadlens.llm.tables import numbered, rank_within, stored
 #: Rounds of price updates; each adds one pattern with its share of the sequences.
 ROUNDS = 120
 #: Share of the sequences that the program plans; best fit closes the gaps of rounding with the rest.
-PLANNED = 0.6
+PLANNED = 0.9
 #: Words whose ids a worker remembers.
 MEMO_WORDS = 400_000
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -139,26 +139,27 @@ def plan_sequences(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int,
     if not len(lengths):
         return plan
     sequences = -(-int((counts * np.arange(capacity + 1)).sum()) // capacity)
-    if sequences > rounds:
-        covered, used = np.zeros(capacity + 1), {}
-        need, share = counts.astype(float), PLANNED * sequences / rounds
-        favour = 1 + 0.2 * np.arange(capacity + 1) / capacity  # long pieces first; short ones fit in later
-        for _ in range(rounds):
-            if not (covered + 1 <= need).any():
-                break
-            ahead = covered / np.maximum(need, 1)
-            weights = np.where(covered + 1 <= need, np.exp(-4 * (ahead - ahead[lengths].min())) * favour, 0)
-            pattern = best_pattern(weights * np.arange(capacity + 1), capacity)
-            sizes, times = np.unique(pattern, return_counts=True)
-            amount = min(share, ((need - covered)[sizes] / times).min())
-            covered[sizes] += times * amount
-            key = tuple(sorted(pattern.tolist(), reverse=True))
-            used[key] = used.get(key, 0) + amount
-        for pattern, amount in sorted(used.items(), key=lambda item: (-item[1], item[0])):
-            sizes, times = np.unique(pattern, return_counts=True)
-            if repeat := min(int(amount), int((left[sizes] // times).min())):
-                left[sizes] -= times * repeat
-                plan.append((repeat, list(pattern)))
+    planned = max(1.0, PLANNED * sequences)
+    rounds = min(rounds, int(planned))  # a round gives at least one sequence
+    covered, used = np.zeros(capacity + 1), {}
+    need, share = counts.astype(float), planned / rounds
+    favour = 1 + 0.2 * np.arange(capacity + 1) / capacity  # long pieces first; short ones fit in later
+    for _ in range(rounds):
+        if not (covered + 1 <= need).any():
+            break
+        ahead = covered / np.maximum(need, 1)
+        weights = np.where(covered + 1 <= need, np.exp(-4 * (ahead - ahead[lengths].min())) * favour, 0)
+        pattern = best_pattern(weights * np.arange(capacity + 1), capacity)
+        sizes, times = np.unique(pattern, return_counts=True)
+        amount = min(share, ((need - covered)[sizes] / times).min())
+        covered[sizes] += times * amount
+        key = tuple(sorted(pattern.tolist(), reverse=True))
+        used[key] = used.get(key, 0) + amount
+    for pattern, amount in sorted(used.items(), key=lambda item: (-item[1], item[0])):
+        sizes, times = np.unique(pattern, return_counts=True)
+        if repeat := min(int(amount), int((left[sizes] // times).min())):
+            left[sizes] -= times * repeat
+            plan.append((repeat, list(pattern)))
     while len(lengths := np.flatnonzero(left)):
         room, pattern, free = capacity, [], left.copy()
         while len(fits := lengths[(lengths <= room) & (free[lengths] > 0)]):
