@@ -15,7 +15,10 @@ from threadlens.llm.textbytes import parts, text_bytes, word_hashes
 #: Kinds of bytes: small letter, capital, digit, space, line end, full stop or comma, other
 #: sentence marks, brackets and quotes, other symbols, bytes of other scripts.
 KINDS = 10
-TERMS = KINDS ** 3 + 8
+#: Words are counted in so many buckets, by their hash.
+BUCKETS = 1024
+FORM_TERMS = KINDS ** 3 + 5
+TERMS = FORM_TERMS + BUCKETS
 #: Labelled rows the space and the votes are built from, at most.
 SAMPLE = 6000
 LATENT = 48
@@ -34,7 +37,7 @@ def byte_kinds() -> np.ndarray:
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
-    """Terms of each text: counts of three byte kinds in a row, and of repeated words."""
+    """Terms of each text: counts of three byte kinds in a row, of repeated words, and of each word without case."""
     data, bounds = text_bytes(column)
     kinds, texts = byte_kinds()[data], len(column)
     counts = np.zeros((texts, TERMS), np.float32)
@@ -49,6 +52,9 @@ def term_counts(column: pa.Array) -> np.ndarray:
         if len(said) > 2:
             pairs = said[1:] + said[:-1] * np.uint64(3)
             counts[i, KINDS ** 3] = 4 * (len(pairs) - len(np.unique(pairs)))
+    named, opens = word_hashes(data, bounds, fold_case=True)
+    owner = np.repeat(np.arange(texts), np.diff(opens))
+    np.add.at(counts, (owner, FORM_TERMS + (named % np.uint64(BUCKETS)).astype(np.int64)), 1)
     return counts
 
 
@@ -88,18 +94,40 @@ def fit_space(counts: np.ndarray, labels: np.ndarray, latent: int = LATENT) -> L
     spread = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
     space = LatentSpace(spread.astype(np.float32), np.eye(TERMS, dtype=np.float32), counts[:0], labels.astype(np.float32))
     if len(counts):
-        rows = space.project(counts)
-        _, axes = np.linalg.eigh(rows.T @ rows)
-        space.axes = np.ascontiguousarray(axes[:, ::-1][:, :latent])
-        space.vectors = space.project(counts)
+        def projected() -> np.ndarray:  # in blocks, to hold few copies of the counts
+            return np.concatenate([space.project(counts[at:at + BLOCK]) for at in range(0, len(counts), BLOCK)])
+
+        rows = projected()
+        axes = np.random.default_rng(0).standard_normal((TERMS, latent + 16)).astype(np.float32)
+        for _ in range(8):  # subspace iteration: far fewer axes are needed than there are terms
+            axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+        seen = rows @ axes
+        _, turn = np.linalg.eigh(seen.T @ seen)
+        space.axes = np.ascontiguousarray((axes @ turn)[:, ::-1][:, :latent])
+        space.vectors = projected()
     return space
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """The terms that occur, and how often."""
+    held = np.flatnonzero(counts)
+    return held.astype("<u2").tobytes() + counts[held].astype("<f4").tobytes()
+
+
+def unpacked_counts(rows: list[bytes]) -> np.ndarray:
+    counts = np.zeros((len(rows), TERMS), np.float32)
+    for own, row in zip(counts, rows, strict=True):
+        terms = len(row) // 6
+        own[np.frombuffer(row, "<u2", terms)] = np.frombuffer(row, "<f4", terms, 2 * terms)
+    return counts
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LatentSpace:
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality``; rows with a null in either are left out, and the
-    largest label of a repeated id counts. Without labelled rows every score will be 0.5.
+    largest label of a repeated id counts. Of several texts with one id, the first in byte order of its terms is
+    learned from. Without labelled rows every score will be 0.5.
     """
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
@@ -110,13 +138,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LatentSpa
             for part in parts(batch):
                 counts = term_counts(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("quality"), pa.array([row.tobytes() for row in counts], pa.binary())],
+                    [part.column("doc_id"), part.column("quality"), pa.array(map(packed_counts, counts), pa.binary())],
                     ["doc_id", "quality", "counts"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "quality", "text")
-    rows = texts.mapInArrow(run, "doc_id long, quality int, counts binary").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32).reshape(-1, TERMS)
-    return fit_space(counts, rows.column("quality").to_numpy())
+    rows = texts.mapInArrow(run, "doc_id long, quality int, counts binary")
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("counts").alias("counts")).toArrow().sort_by("doc_id")
+    return fit_space(unpacked_counts(rows.column("counts").to_pylist()), rows.column("quality").to_numpy())
 
 
 def score_quality(docs: DataFrame, space: LatentSpace) -> DataFrame:
