@@ -31,8 +31,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count the characters anew."""
-    return pii.redact(docs, pii.fit_span_model(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by its kind; where characters are counted, count them anew."""
+    clean = pii.redact(docs, pii.fit_span_model(spark))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
