@@ -112,10 +112,12 @@ def score_communities(candidates: DataFrame) -> DataFrame:
 
 def with_vectors(communities: DataFrame, topics: DataFrame, encoder_loader: Callable) -> tuple[DataFrame, DataFrame]:
     """Both tables with vectors computed from their texts (profile text and topic) by one encoder
-    (see ``operators.inference``), in place of any that they hold."""
+    (see ``operators.inference``), in place of any that they hold. Both are stored, since the search reads them
+    more than once."""
+    ensure_checkpoint_dir(communities.sparkSession)
     profiles = communities.withColumn("_profile", profile_text(F.col("display_name"), F.col("title"), F.col("public_description")))
-    return (embed_text(profiles, "_profile", encoder_loader).drop("_profile"),
-            embed_text(topics.select("topic").distinct(), "topic", encoder_loader, out_col="topic_embedding"))
+    return (embed_text(profiles, "_profile", encoder_loader, double=True).drop("_profile").checkpoint(),
+            embed_text(topics.select("topic").distinct(), "topic", encoder_loader, out_col="topic_embedding", double=True).checkpoint())
 
 
 def scored_candidates(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS,
@@ -138,10 +140,11 @@ def rank_within_category(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.join(orders, ["topic", "category"])
 
 
-def find_communities(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS, k: int = TOP_K) -> DataFrame:
-    """The whole discovery stage. The scored candidates are stored once, without vectors, since
-    ranking reads them twice."""
-    scored = scored_candidates(communities, topics, minimum).drop("embedding", "topic_embedding")
+def find_communities(communities: DataFrame, topics: DataFrame, minimum: int = MIN_SUBSCRIBERS, k: int = TOP_K,
+                     encoder_loader: Callable | None = None) -> DataFrame:
+    """The whole discovery stage, over stored vectors or those of an encoder. The scored candidates are stored
+    once, without vectors, since ranking reads them twice."""
+    scored = scored_candidates(communities, topics, minimum, encoder_loader).drop("embedding", "topic_embedding")
     return rank_within_category(scored.checkpoint(), k)
 
 

@@ -177,9 +177,10 @@ def onnx_text_encoder(model_path: str, tokenizer_path: str, max_tokens: int = 38
 
 
 def embed_text(df: DataFrame, text_col: str, encoder_loader: Callable, out_col: str = "embedding",
-               batch_size: int = 256) -> DataFrame:
+               batch_size: int = 256, double: bool = False) -> DataFrame:
     """Add ``out_col``: the encoder's vector for ``text_col``, computed in batches on the workers
-    with the encoder loaded once per worker (``predict_batch_udf``)."""
+    with the encoder loaded once per worker (``predict_batch_udf``). The vector is null where the encoder
+    gives NaN, which says that it can't tell anything about the text. ``double`` keeps 64-bit values."""
     from pyspark.ml.functions import predict_batch_udf
 
     def make_predict_fn():
@@ -189,5 +190,6 @@ def embed_text(df: DataFrame, text_col: str, encoder_loader: Callable, out_col:
             return encode([("" if t is None else str(t)) for t in texts])
         return predict
 
-    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
-    return df.withColumn(out_col, udf(F.coalesce(F.col(text_col), F.lit(""))))
+    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType() if double else T.FloatType()), batch_size=batch_size)
+    found = df.withColumn(out_col, udf(F.coalesce(F.col(text_col), F.lit(""))))
+    return found.withColumn(out_col, F.when(~F.isnan(F.get(out_col, F.lit(0))), F.col(out_col)))
