@@ -10,13 +10,16 @@ from pyspark.sql import types as T
 
 from threadlens.operators.discovery import scored_candidates, search_with_fallback
 from threadlens.operators.inference import embed_text, hashing_encoder
+from threadlens.operators.replies import flatten_reply_tree_rows
 from threadlens.operators.threads import threads_for_posts
 from threadlens.plans import engagement, sentiment_reports
-from threadlens.schemas import POSTS_TABLE, TABLES
+from threadlens.schemas import POSTS_TABLE, TABLES, THREAD
 from threadlens.sources.contracts import conform_to_table
 from threadlens.sources.manifests import require_lists
 from threadlens.sources.tables import read_table
-from threadlens.streaming.ingest import ingest_threads, read_stream_table, read_thread_stream
+from threadlens.sources.threads import read_thread_files, write_thread_files
+from threadlens.streaming.ingest import ingest_threads, read_thread_stream
+from threadlens.streaming.tables import read_stream_table
 
 
 def test_a_comment_id_under_two_posts_stays_in_both_threads(spark):
@@ -88,3 +91,21 @@ def test_strict_reading_fails_on_a_missing_list(spark):
     manifests = spark.createDataFrame([("made up", None)], "subject string, all_communities array<string>")
     with pytest.raises(Exception, match="manifest without a community list"):
         require_lists(manifests).collect()
+
+
+def test_numbers_of_any_size_in_reply_trees(spark):
+    """Scores are made up; JSON allows numbers that no column can hold, but not NaN."""
+    numbers = ["1e999", "9" * 30, "9" * 5000, "-9223372036854775808", "9223372036854775808", "7", "7.9", "true"]
+    trees = [(text, '[{"id": "a", "score": %s, "created_utc": %s}]' % (text, text)) for text in [*numbers, "NaN", "-Infinity"]]
+    deep = "[" + '{"score": 1e999, "replies": [' * 5000 + "]}" * 5000 + "]"
+    rows = flatten_reply_tree_rows(spark.createDataFrame([*trees, ("deep", deep)], "post_id string, replies string")).collect()
+    found = {r["post_id"]: (r["score"], r["created_utc"]) for r in rows if r["error"] is None and r["post_id"] != "deep"}
+    assert found == {"1e999": (None, None), "9" * 30: (None, 1e30), "9" * 5000: (None, None), numbers[3]: (-2**63, -2.0**63), numbers[4]: (None, 2.0**63),
+                     "7": (7, 7.0), "7.9": (7, 7.9), "true": (None, None)}
+    assert {r["post_id"] for r in rows if r["error"]} <= {"NaN", "-Infinity"} and sum(r["post_id"] == "deep" for r in rows) == 5000
+
+
+def test_files_of_ids_that_readers_would_skip(spark, scratch):
+    ids = ["_x", ".y", "ok", "%5Fx", "a_b"]
+    write_thread_files(spark.createDataFrame([{"id": i} for i in ids], THREAD), scratch).count()
+    assert sorted(r["id"] for r in read_thread_files(spark, scratch).collect()) == sorted(ids)

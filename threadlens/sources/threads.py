@@ -42,6 +42,12 @@ def bad_id_reason(id_col: Column) -> Column:
             .when(id_col.contains("/") | id_col.contains("\\"), F.lit("bad_id_chars")))
 
 
+def file_name(post_id: str) -> str:
+    """The name of a thread's file. Readers skip names that begin with ``_`` or ``.``, so such a character is
+    written as its number, as is ``%`` in that place."""
+    return (f"%{ord(post_id[0]):02X}{post_id[1:]}" if post_id[0] in "_.%" else post_id) + ".json"
+
+
 def _write_object_files(folder: str):
     def write_partition(batches):
         import pandas as pd
@@ -53,16 +59,16 @@ def _write_object_files(folder: str):
             for post_id, text in zip(batch["id"], batch["json"]):
                 if not post_id or "/" in post_id or "\\" in post_id:
                     raise ValueError(f"thread id cannot name a file: {post_id!r}")
-                hidden = f"{root}/.{post_id}.json.tmp"
+                hidden = f"{root}/.{file_name(post_id)}.tmp"
                 with filesystem.open_output_stream(hidden) as out:
                     out.write(text.encode("utf-8"))
-                filesystem.move(hidden, f"{root}/{post_id}.json")
+                filesystem.move(hidden, f"{root}/{file_name(post_id)}")
             yield pd.DataFrame({"id": batch["id"].astype(object), "written": pd.Series(True, index=batch.index, dtype=bool)})
     return write_partition
 
 
 def write_thread_files(threads: DataFrame, folder: str, pretty: bool = True, parallelism: int | None = None) -> DataFrame:
-    """Write each thread as one JSON object file ``<folder>/<id>.json`` from the executors.
+    """Write each thread as one JSON object file ``<folder>/<id>.json`` (see ``file_name``) from the executors.
 
     Each file is written under a hidden name and then renamed, so a reader never sees a half
     file and a later landing of the same id replaces the earlier one. Ids that cannot name a
