@@ -11,8 +11,9 @@ from pyspark.sql.utils import StreamingQueryException
 from threadlens.operators.threads import comments_table, posts_table
 from threadlens.schemas import COMMENTS_TABLE, POSTS_TABLE, THREAD
 from threadlens.sources.contracts import conform_to_table
-from threadlens.streaming.ingest import (batch_log, ingest_threads, read_stream_table, read_thread_stream,
+from threadlens.streaming.ingest import (batch_log, ingest_threads, read_thread_stream,
                                          running_sentiment_counts)
+from threadlens.streaming.tables import compact_stream_table, count_files, last_compaction, read_stream_table
 
 # Made-up thread documents for the test, with a null id, an empty comment list and a null list.
 DOCS = [
@@ -135,3 +136,46 @@ def test_running_counts_grow_and_survive_restart(spark, scratch):
     expected = comments_table(docs, carry=("community",)).where(F.col("post_id").isNotNull() & F.col("comment_id").isNotNull())
     want = {(r["community"], r["sentiment"]): r["count"] for r in expected.groupBy("community", "sentiment").count().collect()}
     assert second == want
+
+
+@pytest.mark.parametrize("sink", ["parquet", "json"])
+def test_compaction_lets_the_stream_go_on(spark, scratch, sink):
+    """Two queries fill the tables; batches, also a replayed one, are merged in between."""
+    tables = {"posts": POSTS_TABLE, "comments": COMMENTS_TABLE}
+
+    def run(name, hook=None):
+        query = ingest_threads(read_thread_stream(spark, f"{scratch}/{name}", max_files_per_trigger=1), f"{scratch}/posts", f"{scratch}/comments",
+                               f"{scratch}/ckpt-{name}", trigger={"availableNow": True}, between_writes=hook, sink_format=sink)
+        query.awaitTermination()
+
+    def held(name):
+        return read_stream_table(spark, f"{scratch}/{name}", tables[name], sink)
+
+    def compact():
+        before = {name: (rows(held(name)), count_files(held(name))) for name in tables}
+        for name, contract in tables.items():
+            compact_stream_table(spark, f"{scratch}/{name}", contract, sink)
+            assert rows(held(name)) == before[name][0]
+        return {name: (before[name][1], count_files(held(name))) for name in tables}
+
+    def crash(batch_id):
+        if batch_id == 4:
+            raise RuntimeError("made-up failure between the two writes")
+
+    land(f"{scratch}/one", DOCS[:6])
+    land(f"{scratch}/two", DOCS[6:8])
+    with pytest.raises(StreamingQueryException):
+        run("one", crash)
+    assert all(after < before for before, after in compact().values())  # the last batch is in posts only
+    run("one")  # replays it
+    run("two")
+    compact()
+    land(f"{scratch}/one", DOCS[8:] + [dict(DOCS[1], id="late")], 6)
+    run("one")
+    compact()
+    versions = last_compaction(spark, f"{scratch}/posts")
+    compact()
+    assert last_compaction(spark, f"{scratch}/posts") == versions  # nothing new to merge
+    docs = spark.createDataFrame([*DOCS, dict(DOCS[1], id="late")], THREAD)
+    assert rows(held("posts")) == rows(conform_to_table(posts_table(docs), POSTS_TABLE)[0])
+    assert rows(held("comments")) == rows(conform_to_table(comments_table(docs), COMMENTS_TABLE)[0])
