@@ -1,17 +1,19 @@
 """Keyed merges without a transactional table format.
 
-A merge unions the current table with a batch of incoming rows and keeps one row per key under
-a fixed total order. Because the winner is chosen by an order over the row's own values (not
-by arrival), merging batches in any order or split gives the same table, and merging a batch
-twice changes nothing. Each merge writes a new generation folder; the caller decides which
-generation is current.
+A merge keeps one row per key under a fixed total order over the row's own values (not its arrival). So merging
+batches in any order or split gives the same table, and merging a batch twice changes nothing. Tables are
+stored in buckets by a hash of the key, and a merge rewrites only the buckets that its rows fall into.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.operators.dedupe import first_per_key
+from threadlens.sources.tables import read_if_there
+
+BUCKETS = 64
 
 
 def merge_by_key(current: DataFrame | None, incoming: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -20,12 +22,24 @@ def merge_by_key(current: DataFrame | None, incoming: DataFrame, keys: list[str]
     return first_per_key(rows, keys, order)
 
 
-def merge_into_generation(spark: SparkSession, current_path: str | None, incoming: DataFrame, keys: list[str],
-                          order: list[Column], out_path: str, prepare=None) -> DataFrame:
-    """Merge ``incoming`` into the table at ``current_path`` (None for an empty table), write the
-    result to ``out_path`` and return it read back. ``prepare`` turns merged rows into stored rows
-    (applied after the winner is chosen, so the order sees the raw values)."""
-    current = spark.read.parquet(current_path) if current_path else None
-    merged = merge_by_key(current, incoming, keys, order)
-    (prepare(merged) if prepare else merged).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by ``merge_into_buckets`` (none if there is none), with its ``_bucket`` column."""
+    return read_if_there(lambda: spark.read.parquet(path))
+
+
+def merge_into_buckets(incoming: DataFrame, path: str, keys: list[str], order: list[Column], buckets: int = BUCKETS) -> None:
+    """Merge ``incoming`` into the table at ``path``, which is created if need be.
+
+    ``buckets`` stays the same over the life of a table; choose it so that a bucket fits a few tasks. A
+    bucket is replaced when all merged rows are written. Should the job end half-way through replacing them, merge the
+    same rows again. One merge at a time may run on a table.
+    """
+    spark = incoming.sparkSession
+    placed = incoming.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    current = read_buckets(spark, path)
+    if current is not None:
+        touched = [row[0] for row in placed.select("_bucket").distinct().collect()]
+        current = current.where(F.col("_bucket").isin(touched))
+    merged = merge_by_key(current, placed, ["_bucket", *keys], order)
+    (merged.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))

@@ -1,8 +1,7 @@
 """Case-insensitive substring joins: which texts contain which search patterns.
 
-With a bounded list of patterns (topics), the patterns are broadcast and every text is tested
-against each in one pass over the texts. A pattern list too large to broadcast is joined through
-a q-gram index instead: each pattern is keyed by its first ``q`` characters, each text is
+With a few thousand patterns (topics) at most, they are broadcast and every text is tested
+against each in one pass over the texts. A longer list is joined through a q-gram index instead: each pattern is keyed by its first ``q`` characters, each text is
 exploded into its distinct grams, the two are equi-joined and the containment is verified.
 Every match shares its key with the text, so the result is exact, and no text-pattern pair is
 formed without a shared gram.
@@ -13,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from threadlens.operators.joins import broadcast_if_bounded
 
 GRAM = 3
+#: With more patterns than this, texts are looked up in the gram index instead of being tested against each.
+MOST_TESTS = 4096
 
 
 def _grams_of_length(k: int):
@@ -34,7 +35,7 @@ def _gram_index(texts: DataFrame, q: int) -> DataFrame:
 
 
 def contains_join(texts: DataFrame, text, patterns: DataFrame, pattern, q: int = GRAM,
-                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  max_broadcast_rows: int = MOST_TESTS) -> DataFrame:
     """All (text row, pattern row) pairs where lower(text) contains lower(pattern).
 
     ``text`` and ``pattern`` are Columns over the respective frames. Null patterns or texts
@@ -50,3 +51,15 @@ def contains_join(texts: DataFrame, text, patterns: DataFrame, pattern, q: int =
     index = _gram_index(left, q)
     joined = index.join(keyed, (index["_k"] == keyed["_pk"]) & (index["_g"] == keyed["_pg"]))
     return joined.where(F.col("_text").contains(F.col("_pattern"))).drop("_text", "_pattern", "_k", "_g", "_pk", "_pg")
+
+
+def mentions_join(texts: DataFrame, text, patterns: DataFrame, pattern) -> DataFrame:
+    """All (text row, pattern row) pairs where the text holds the pattern as a word or phrase of its own.
+
+    Case and white space around the pattern don't matter, accents do. There may be no letter or digit directly before or
+    after the pattern. A blank pattern matches nothing. A pair comes once, however often the text holds the pattern.
+    """
+    bare = F.regexp_replace(pattern, r"(?U)^\s+|\s+$", "")
+    found = contains_join(texts, text, patterns.where(bare != ""), bare)
+    quoted = F.concat(F.lit(r"\Q"), F.replace(F.lower(bare), F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return found.where(F.rlike(F.lower(text), F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), quoted, F.lit(r"(?![\p{L}\p{Nd}])"))))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from threadlens.functions.times import epoch_to_timestamp, processing_time, timestamp_utc_day
 from threadlens.operators.dedupe import comment_version_order, post_version_order
-from threadlens.operators.merge import merge_into_generation
+from threadlens.operators.merge import merge_into_buckets, read_buckets
 from threadlens.operators.sentiment import classify_sentiment
 from threadlens.operators.threads import comments_table, posts_table
 from threadlens.plans.sqlparts import CURRENT_COMMENTS, CURRENT_POSTS
@@ -115,32 +115,24 @@ def write_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy("post_day").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _stored_posts(merged: DataFrame) -> DataFrame:
-    return merged.select("id", "title", "url", "score", "author", "num_comments", "selftext", "community",
-                         "created_utc", epoch_to_timestamp(F.col("created_utc")).alias("post_date"))
-
-
 def upsert_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fetched posts into an empty posts table keyed by id and return it. Merging
-    the same rows again would change nothing (see ``operators.merge``)."""
+    """Merge fetched posts into a posts table keyed by id and return it. Further fetches merge into the same
+    table, and merging the same rows again changes nothing (see ``operators.merge``)."""
     raw = read_table(spark, data_dir, "raw_posts").where(F.col("id").isNotNull() & (F.col("id") != ""))
-    folder = run_folder(spark, "upsert_posts_by_id")
-    final = merge_into_generation(spark, None, raw, ["id"], post_version_order(), f"{folder}/gen-1", _stored_posts)
-    return final.drop("created_utc")
-
-
-def _stored_comments(merged: DataFrame) -> DataFrame:
-    return merged.select("id", "post_id", "author", "body", "score", "created_utc",
-                         epoch_to_timestamp(F.col("created_utc")).alias("comment_date"), "parent_id", "is_submitter")
+    table = run_folder(spark, "upsert_posts_by_id")
+    merge_into_buckets(raw, table, ["id"], post_version_order())
+    return read_buckets(spark, table).select("id", "title", "url", "score", "author", "num_comments", "selftext", "community",
+                                             epoch_to_timestamp(F.col("created_utc")).alias("post_date"))
 
 
 def upsert_comments_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fetched and edited comments into an empty comments table keyed by comment id and
-    return it; like posts, they can be merged again without a change."""
+    """Merge fetched and edited comments into a comments table keyed by comment id and
+    return it; like posts, further fetches merge into the same table."""
     raw = read_table(spark, data_dir, "raw_comments").where(F.col("id").isNotNull())
-    folder = run_folder(spark, "upsert_comments_by_id")
-    final = merge_into_generation(spark, None, raw, ["id"], comment_version_order(), f"{folder}/gen-1", _stored_comments)
-    return final.select("id", "post_id", "author", "body", "score", "comment_date", "parent_id", "is_submitter")
+    table = run_folder(spark, "upsert_comments_by_id")
+    merge_into_buckets(raw, table, ["id"], comment_version_order())
+    return read_buckets(spark, table).select("id", "post_id", "author", "body", "score", epoch_to_timestamp(F.col("created_utc")).alias("comment_date"),
+                                             "parent_id", "is_submitter")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

@@ -58,6 +58,7 @@ ORACLE_SQL: dict[str, str] = {
     "similar_communities": _x.SIMILAR_COMMUNITIES_SQL,
     "threads_for_all_posts": _a.THREADS_FOR_ALL_POSTS_SQL,
     "assemble_thread_documents": _a.ASSEMBLE_THREAD_DOCUMENTS_SQL,
+    "assemble_per_manifest": _a.ASSEMBLE_PER_MANIFEST_SQL,
     "topic_sentiment_report": _a.TOPIC_SENTIMENT_REPORT_SQL,
     "export_thread_lines": _i.THREAD_LINES_SQL,
     "export_thread_files": _i.THREAD_FILES_SQL,
