@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from threadlens.operators.joins import broadcast_if_bounded
 from threadlens.session import ensure_checkpoint_dir
 
+#: Rounds planned together, before one that also measures how much still changes.
+ROUNDS = 3
+
 
 def reply_influence(replies: DataFrame, passed_on: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """``author, influence, replies_received`` for everyone in ``from_author, to_author, replies`` rows, self-replies aside.
@@ -15,27 +18,33 @@ def reply_influence(replies: DataFrame, passed_on: float = 0.85, tolerance: floa
     Authors pass on ``passed_on`` of their influence to those they reply to, in proportion to the replies; authors
     who reply to nobody pass theirs to all alike, and the rest is dealt out evenly. All influences sum to 1.
 
-    Each round computes the influences that follow from the last ones. Everyone gets at least (1 - passed_on) / N in
-    the end, and a change in one round can only be passed on in that same way. So once no influence changes by more
-    than ``tolerance`` of that least share, each lies within ``tolerance`` of its final value, relative to it.
+    What is dealt out to all alike only scales the result. So each author gets a value of 1 plus what is passed on by
+    replies, and the values are scaled at the end. Each round computes the values that follow from the last ones. A change of
+    at most e in one round changes later rounds by at most e times what a value of 1 for each author adds
+    there, so each value is then within e of its end, relative to it, and so is their sum; the rounds stop at an e of 0.4
+    times ``tolerance``. That takes some 60 rounds where a few authors get most replies.
     """
     ensure_checkpoint_dir(replies.sparkSession)
     edges = replies.where(F.col("from_author") != F.col("to_author"))
     sides = F.array(F.struct(F.col("from_author").alias("author"), F.lit(0).cast("long").alias("received"), F.col("replies").cast("long").alias("sent")),
                     F.struct(F.col("to_author").alias("author"), F.col("replies").cast("long").alias("received"), F.lit(0).cast("long").alias("sent")))
     authors = edges.select(F.inline(sides)).groupBy("author").agg(F.sum("received").alias("replies_received"), F.sum("sent").alias("sent")).checkpoint()
-    count, idle = authors.agg(F.count("*"), F.count_if(F.col("sent") == 0)).first()
     sent = authors.select(F.col("author").alias("from_author"), "sent")
-    shares = edges.join(sent, "from_author").select("from_author", "to_author", (F.col("replies") / F.col("sent")).alias("share")).checkpoint()
-    state = authors.withColumn("influence", F.lit(1.0 / max(count, 1)))
+    shares = edges.join(sent, "from_author").select("from_author", "to_author", (passed_on * F.col("replies") / F.col("sent")).alias("share")).checkpoint()
+    state = authors.select("author", F.lit(1.0).alias("value"))
     _, small = broadcast_if_bounded(state)
-    idle, change, least = idle / max(count, 1), float(count > 0), (1 - passed_on) / max(count, 1)
-    while change > tolerance * least:
-        givers = state.select(F.col("author").alias("from_author"), "influence")
-        given = (shares.join(F.broadcast(givers) if small else givers, "from_author")
-                 .groupBy(F.col("to_author").alias("author")).agg(F.sum(F.col("influence") * F.col("share")).alias("given")))
-        now = F.lit(least) + passed_on * (F.lit(idle / count) + F.coalesce("given", F.lit(0.0)))
-        state = (state.withColumnRenamed("influence", "last").join(given, "author", "left")
-                 .select("author", "replies_received", "sent", now.alias("influence"), F.abs(now - F.col("last")).alias("change")).checkpoint())
-        change, idle = state.agg(F.max("change"), F.coalesce(F.sum(F.when(F.col("sent") == 0, F.col("influence"))), F.lit(0.0))).first()
-    return state.select("author", "influence", "replies_received")
+
+    def values_after(last: DataFrame) -> DataFrame:
+        givers = last.select(F.col("author").alias("from_author"), "value")
+        passed = shares.join(F.broadcast(givers) if small else givers, "from_author").select(F.col("to_author").alias("author"), (F.col("value") * F.col("share")).alias("value"))
+        return passed.unionAll(authors.select("author", F.lit(1.0))).groupBy("author").agg(F.sum("value").alias("value"))
+
+    while True:
+        for _ in range(ROUNDS):
+            state = values_after(state)
+        last = state.checkpoint()
+        after = values_after(last).join(last.withColumnRenamed("value", "last"), "author")
+        state = after.select("author", "value", F.abs(F.col("value") - F.col("last")).alias("change")).checkpoint()
+        most, total = state.agg(F.max("change"), F.sum("value")).first()
+        if most is None or most <= 0.4 * tolerance:
+            return authors.join(state, "author").select("author", (F.col("value") / F.lit(total or 1.0)).alias("influence"), "replies_received")
