@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from threadlens.llm import line_dedup, perfect_hash, periodic, spelling
+from threadlens.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, word string, n_lines string, runs int"
 
@@ -140,3 +141,10 @@ def test_spelling_variants(spark):
     assert {tuple(r) for r in got.collect()} == {(word, form.get(word), root(word), n, len(around[word]), words.get(form.get(word))) for word, n in words.items()}
     assert got.count() == len(words) and len(form) > 40 and any(form.get(f) for f in form.values())
     assert spelling.spelling_variants(frame(spark, [])).count() == 0
+
+
+def test_pieces_of_words_are_not_broadcast(spark):
+    words = stored(spark.createDataFrame([("kettles", 30), ("ketles", 2), ("kettless", 2)], "word string, n long"), "spelling")
+    near = spelling.near_words(words, 6)
+    assert near.count() == 4
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()

@@ -64,7 +64,8 @@ def near_words(words: DataFrame, least_length: int) -> DataFrame:
     other word has both as well, the second one at most one place off. The first word is stored once per
     piece under its two chunks, the other under the grams it has in those places for each shift; pairs
     that meet are compared. Words that meet differ in about three letters, which bounds a
-    group whatever the number of words.
+    group whatever the number of words. Both sides are shuffled: the stored words are a small file, but their
+    pieces take many times its size in memory, too much to broadcast.
     """
     length = F.length("word")
     cut = words.select("word", F.inline(chunk_keys(length, F.lit(0))))
@@ -72,7 +73,7 @@ def near_words(words: DataFrame, least_length: int) -> DataFrame:
     grams = shifted.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.inline(chunk_keys(length - F.col("shift"), F.col("shift"))))
     # with the last piece and all behind it in common too, the pair has met one piece earlier
     first_time = F.col("from_here").isNull() | (F.right("word", "from_here") != F.right("near", "from_here"))
-    return (cut.join(grams.drop("from_here"), "key")
+    return (cut.join(grams.drop("from_here").hint("merge"), "key")
             .where((F.col("word") != F.col("near")) & first_time & (F.levenshtein("word", "near", 1) == 1)).select("word", "near", "near_n"))
 
 
@@ -84,7 +85,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        after = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling")
+        after = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling")
         roots = after.drop("moved")
         if after.where("moved").isEmpty():
             return roots
@@ -103,7 +104,7 @@ def spelling_variants(docs: DataFrame, least_length: int = 7, least_count: int =
     words = stored(word_counts(docs).where((F.length("word") >= least_length) & (F.col("n") >= least_count)), "spelling")
     best = near_words(words, least_length).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     usual = -F.col("best.n") >= ratio * F.col("n")
-    judged = stored(words.join(best, "word", "left").select(
+    judged = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.n")).alias("form_n")), "spelling")
-    return (judged.join(last_forms(judged.where("form is not null")), "word", "left")
+    return (judged.join(last_forms(judged.where("form is not null")).hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
