@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from threadlens.operators.dedupe import current_comments, current_posts
 from threadlens.operators.merge import merge_by_key
 from threadlens.operators.dedupe import post_version_order
 from threadlens.operators.overlap import exact_overlap_topk
+from threadlens.operators import replies
 from threadlens.operators.replies import flatten_reply_tree_rows, reply_depths
 from threadlens.operators.sketches import discrete_quantiles, heavy_hitters
 from threadlens.operators.textsearch import contains_join
@@ -353,3 +355,10 @@ def test_exact_neighbours_blocks_and_ties(spark):
         for r in exact_neighbours(df, 10, block_rows=block_rows).orderBy("display_name", "rank").collect():
             got.setdefault(r["display_name"], []).append(r["other"])
         assert got == {n: o for n, o in want.items() if o}
+
+
+def test_comments_of_many_trees_come_in_bounded_frames():
+    tree = "[" + ",".join('{"id": "c%d"}' % i for i in range(3000)) + "]"  # made up for the test
+    frames = list(replies._flatten_batches(iter([pd.DataFrame({"post_id": ["a", "b", "c"], "replies": [tree, "[", tree]})])))
+    assert max(map(len, frames)) <= 4096 and sum(map(len, frames)) == 6001
+    assert list(pd.concat(frames)["post_id"].unique()) == ["a", "b", "c"]
