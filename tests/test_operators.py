@@ -362,3 +362,18 @@ def test_comments_of_many_trees_come_in_bounded_frames():
     frames = list(replies._flatten_batches(iter([pd.DataFrame({"post_id": ["a", "b", "c"], "replies": [tree, "[", tree]})])))
     assert max(map(len, frames)) <= 4096 and sum(map(len, frames)) == 6001
     assert list(pd.concat(frames)["post_id"].unique()) == ["a", "b", "c"]
+
+
+def test_only_the_best_partners_leave_a_block(spark):
+    from threadlens.operators import overlap
+
+    pairs = [(f"c{i:03d}", f"u{j}") for i in range(120) for j in range(12) if (i * 7 + j * 5) % 11 < 6]
+    df = spark.createDataFrame(pairs, "community string, author string")
+    sizes = df.groupBy("community").agg(F.count("*").alias("n"))
+    authors = df.select("author").distinct().withColumn("heavy", F.lit(False))
+    compared = overlap._compare_blocks(df, authors, sizes, overlap._best(3), 20)
+    assert compared.groupBy("a").count().agg(F.max("count")).first()[0] <= 3 * 6  # of 119 partners, three from each of six blocks
+    got = {}
+    for r in exact_overlap_topk(df, 3, block_communities=20).orderBy("community", "rank").collect():
+        got.setdefault(r["community"], []).append((r["other"], r["shared"]))
+    assert got == _brute_overlap(pairs, 3)

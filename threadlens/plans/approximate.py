@@ -61,7 +61,7 @@ def _incidence(spark, data_dir):
 
 
 def community_commenter_overlap(spark: SparkSession, data_dir: str, k: int = 5,
-                                heavy_degree: int = overlap.HEAVY_DEGREE) -> DataFrame:
+                                heavy_degree: int | None = None) -> DataFrame:
     """For every community, the ``k`` communities whose commenters overlap most (exact Jaccard)."""
     return overlap.exact_overlap_topk(_incidence(spark, data_dir), k, heavy_degree)
 
