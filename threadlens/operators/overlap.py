@@ -100,6 +100,12 @@ def _best(k: int):
     return keep
 
 
+def _at_least(threshold: float):
+    def keep(jaccard, later):
+        return (later & (jaccard >= threshold)).nonzero()[0]
+    return keep
+
+
 def _compare_blocks(members: DataFrame, authors: DataFrame, sizes: DataFrame, keep: Callable, block_communities: int) -> DataFrame:
     """``a, b, shared, jaccard`` for the pairs that ``keep`` picks among those sharing an author who isn't heavy.
 
@@ -196,20 +202,17 @@ def rare_commenters(members: DataFrame, threshold: float) -> DataFrame:
     return ordered.join(last, "community").where((F.col("_at") <= F.col("_last")) & (F.col("_deg") > 1)).select("community", "n", "author")
 
 
-def overlapping_pairs(incidence: DataFrame, min_commenters: int = 20, threshold: float = 0.25) -> DataFrame:
+def overlapping_pairs(incidence: DataFrame, min_commenters: int = 20, threshold: float = 0.25,
+                      block_communities: int = BLOCK_COMMUNITIES) -> DataFrame:
     """All pairs of communities (each with at least ``min_commenters``) whose commenter Jaccard is at
-    least ``threshold``, proposed by their rarest commenters and then measured exactly. An author
+    least ``threshold``, proposed by their rarest commenters and measured exactly. An author
     active everywhere proposes nobody unless a community has hardly any other commenters."""
     ensure_checkpoint_dir(incidence.sparkSession)
-    sizes = incidence.groupBy("community").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commenters)
-    members = incidence.join(sizes, "community").checkpoint()
-    rare = rare_commenters(members, threshold).checkpoint()
-    a_rare, b_rare = (rare.select(F.col("community").alias(side), F.col("n").alias(f"n_{side}"), "author") for side in "ab")
-    candidates = (a_rare.join(b_rare, "author")
-                  .where((F.col("a") < F.col("b")) & (F.col("n_a") >= threshold * F.col("n_b")) & (F.col("n_b") >= threshold * F.col("n_a")))
-                  .select("a", "b", "n_a", "n_b").distinct())
-    a_members, b_members = (members.select(F.col("community").alias(side), "author") for side in "ab")
-    shared = (candidates.join(a_members, "a").join(b_members, ["b", "author"])
-              .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared")))
-    scored = shared.withColumn("jaccard", _jaccard(F.col("shared"), F.col("n_a"), F.col("n_b")))
-    return scored.where(F.col("jaccard") >= threshold).select(F.col("a").alias("community"), F.col("b").alias("other"), "jaccard")
+    sized = incidence.select("community", "author").checkpoint()
+    sizes = sized.groupBy("community").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_commenters).checkpoint()
+    members = sized.join(sizes, "community").select("community", "n", "author").checkpoint()
+    proposing = rare_commenters(members, threshold).select("author").distinct().withColumn("_proposes", F.lit(True))
+    authors = (members.groupBy("author").agg(F.count(F.lit(1)).alias("_deg")).where("_deg > 1").join(proposing, "author", "left")
+               .select("author", F.col("_proposes").isNull().alias("heavy")))
+    pairs = _compare_blocks(members.select("community", "author"), authors, sizes, _at_least(threshold), block_communities)
+    return pairs.select(F.col("a").alias("community"), F.col("b").alias("other"), "jaccard")
