@@ -28,23 +28,27 @@ def reply_influence(replies: DataFrame, passed_on: float = 0.85, tolerance: floa
     edges = replies.where(F.col("from_author") != F.col("to_author"))
     sides = F.array(F.struct(F.col("from_author").alias("author"), F.lit(0).cast("long").alias("received"), F.col("replies").cast("long").alias("sent")),
                     F.struct(F.col("to_author").alias("author"), F.col("replies").cast("long").alias("received"), F.lit(0).cast("long").alias("sent")))
-    authors = edges.select(F.inline(sides)).groupBy("author").agg(F.sum("received").alias("replies_received"), F.sum("sent").alias("sent")).checkpoint()
-    sent = authors.select(F.col("author").alias("from_author"), "sent")
-    shares = edges.join(sent, "from_author").select("from_author", "to_author", (passed_on * F.col("replies") / F.col("sent")).alias("share")).checkpoint()
-    state = authors.select("author", F.lit(1.0).alias("value"))
+    authors = edges.select(F.inline(sides)).groupBy("author").agg(F.sum("received").alias("replies_received"), F.sum("sent").alias("sent"))
+    # Numbers stand for names in the rounds, since each of them hands out the values of all authors.
+    authors = authors.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    givers = authors.select(F.col("author").alias("from_author"), F.col("number").alias("giver"), "sent")
+    takers = authors.select(F.col("author").alias("to_author"), F.col("number").alias("taker"))
+    shares = (edges.join(givers, "from_author").join(takers, "to_author")
+              .select("giver", "taker", (passed_on * F.col("replies") / F.col("sent")).alias("share")).checkpoint())
+    state = authors.select("number", F.lit(1.0).alias("value"))
     _, small = broadcast_if_bounded(state)
 
     def values_after(last: DataFrame) -> DataFrame:
-        givers = last.select(F.col("author").alias("from_author"), "value")
-        passed = shares.join(F.broadcast(givers) if small else givers, "from_author").select(F.col("to_author").alias("author"), (F.col("value") * F.col("share")).alias("value"))
-        return passed.unionAll(authors.select("author", F.lit(1.0))).groupBy("author").agg(F.sum("value").alias("value"))
+        givers = last.select(F.col("number").alias("giver"), "value")
+        passed = shares.join(F.broadcast(givers) if small else givers, "giver").select(F.col("taker").alias("number"), (F.col("value") * F.col("share")).alias("value"))
+        return passed.unionAll(authors.select("number", F.lit(1.0))).groupBy("number").agg(F.sum("value").alias("value"))
 
     while True:
         for _ in range(ROUNDS):
             state = values_after(state)
         last = state.checkpoint()
-        after = values_after(last).join(last.withColumnRenamed("value", "last"), "author")
-        state = after.select("author", "value", F.abs(F.col("value") - F.col("last")).alias("change")).checkpoint()
+        after = values_after(last).join(last.withColumnRenamed("value", "last"), "number")
+        state = after.select("number", "value", F.abs(F.col("value") - F.col("last")).alias("change")).checkpoint()
         most, total = state.agg(F.max("change"), F.sum("value")).first()
         if most is None or most <= 0.4 * tolerance:
-            return authors.join(state, "author").select("author", (F.col("value") / F.lit(total or 1.0)).alias("influence"), "replies_received")
+            return authors.join(state, "number").select("author", (F.col("value") / F.lit(total or 1.0)).alias("influence"), "replies_received")
