@@ -179,3 +179,19 @@ def test_compaction_lets_the_stream_go_on(spark, scratch, sink):
     docs = spark.createDataFrame([*DOCS, dict(DOCS[1], id="late")], THREAD)
     assert rows(held("posts")) == rows(conform_to_table(posts_table(docs), POSTS_TABLE)[0])
     assert rows(held("comments")) == rows(conform_to_table(comments_table(docs), COMMENTS_TABLE)[0])
+
+
+def test_many_small_files_share_a_task(spark, scratch):
+    from threadlens.session import SMALL_FILES
+
+    for i in range(400):
+        with open(f"{scratch}/{i}.json", "w") as out:
+            out.write('{"id": "p%d"}\n' % i)  # made up for the test
+    before = {name: spark.conf.get(name, None) for name in SMALL_FILES}
+    try:
+        for name, value in SMALL_FILES.items():
+            spark.conf.set(name, value)
+        assert spark.read.schema("id string").json(scratch).rdd.getNumPartitions() <= 6
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
