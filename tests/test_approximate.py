@@ -4,7 +4,10 @@ import math
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pandas as pd
 
+from threadlens.operators import similarity
 from threadlens.plans import approximate, sentiment_reports
 
 
@@ -105,3 +108,18 @@ def test_sampled_share_error(spark, sf01):
         assert abs(r["share"] - p) <= 4 * math.sqrt(p * (1 - p) / (0.05 * n)) + 0.01
     again = sorted(map(tuple, sentiment_reports.sampled_sentiment_share(spark, sf01).collect()))
     assert again == sorted(map(tuple, got))
+
+
+def test_equal_vectors_are_ranked_by_name():
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(700, 64)).astype("float32")
+    vectors[:300] = vectors[0]
+    names = [f"n{i * 7919 % 100003}" for i in range(700)]
+    rows = pd.DataFrame({"display_name": names, "embedding": list(vectors)})
+    found = similarity._topk_kernel(10)(rows, rows).groupby("display_name")["other"].agg(list)
+    equal = sorted(names[:300])
+    assert all(found[name] == [other for other in equal if other != name][:10] for name in equal)
+    units = vectors / np.linalg.norm(vectors.astype("float64"), axis=1, keepdims=True)
+    for i in range(300, 700, 40):
+        scores = np.round(units @ units[i], 12)
+        assert found[names[i]] == [names[j] for j in sorted(range(700), key=lambda j: (-scores[j], names[j])) if j != i][:10]

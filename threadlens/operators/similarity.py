@@ -35,42 +35,55 @@ def usable_vectors(communities: DataFrame) -> DataFrame:
             .where(vector_norm(F.col("embedding")) > 0))
 
 
-def _topk_kernel(k: int, chunk: int = 1024):
+def _topk_kernel(k: int, chunk: int = 1024, columns: int = 512, pairs: int = 1 << 16):
     def kernel(queries, candidates):
         import numpy as np
         import pandas as pd
 
-        out_q, out_c, out_s = [], [], []
+        def units(rows):
+            """Names and vectors of length 1 in the order of names, without vectors that aren't finite."""
+            names = rows["display_name"].to_numpy()
+            order = np.argsort(names, kind="stable")
+            vectors = np.stack(rows["embedding"].to_numpy()[order]).astype(np.float64)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            finite = np.isfinite(vectors).all(axis=1)
+            return names[order][finite], vectors[finite]
+
+        found_q, found_c, found_s = [], [], []
         if not queries.empty and not candidates.empty:
-            cnames = candidates["display_name"].to_numpy()
-            order = np.argsort(cnames, kind="stable")
-            cnames = cnames[order]
-            c = np.stack(candidates["embedding"].to_numpy()[order]).astype(np.float64)
-            c /= np.linalg.norm(c, axis=1, keepdims=True)
-            qnames_all = queries["display_name"].to_numpy()
-            q_all = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-            q_all /= np.linalg.norm(q_all, axis=1, keepdims=True)
+            (qnames, q), (cnames, c) = units(queries), units(candidates)
+            own_from, own_to = np.searchsorted(cnames, qnames, "left"), np.searchsorted(cnames, qnames, "right")
+            rough_c, width = c.astype(np.float32), max(1, min(columns, len(cnames)))
+            # Twice the most by which a product in single precision can be off.
+            slack = np.float32((c.shape[1] + 8) * 2.0 ** -22)
             # Queries are scored a chunk at a time, so memory stays chunk x candidates.
-            for lo in range(0, len(qnames_all), chunk):
-                qnames = qnames_all[lo:lo + chunk]
-                sims = q_all[lo:lo + chunk] @ c.T
-                sims[qnames[:, None] == cnames[None, :]] = -np.inf
-                for i, name in enumerate(qnames):
-                    row = sims[i]
-                    usable = int(np.isfinite(row).sum())
-                    take = min(k, usable)
-                    if take == 0:
-                        continue
-                    # Partial selection, then every candidate tied with the k-th best, then an
-                    # exact order: similarity descending, name ascending (index order is name order).
-                    part = np.argpartition(-row, take - 1)[:take]
-                    tied = np.nonzero(row >= row[part].min())[0]
-                    best = tied[np.lexsort((tied, -row[tied]))][:take]
-                    out_q.extend([name] * take)
-                    out_c.extend(cnames[best])
-                    out_s.extend(row[best])
-        return pd.DataFrame({"display_name": pd.Series(out_q, dtype=object), "other": pd.Series(out_c, dtype=object),
-                             "similarity": pd.Series(out_s, dtype="float64")})
+            for lo in range(0, len(qnames) if len(cnames) else 0, chunk):
+                rough = q[lo:lo + chunk].astype(np.float32) @ rough_c.T
+                for i in np.nonzero(own_from[lo:lo + chunk] < own_to[lo:lo + chunk])[0]:
+                    rough[i, own_from[lo + i]:own_to[lo + i]] = -np.inf
+                least = np.full(len(rough), -np.inf, dtype=np.float32)
+                if width >= k:
+                    # The k-th best of the columns' maxima: at least k candidates are as good.
+                    tops = rough[:, :len(cnames) // width * width].reshape(len(rough), -1, width).max(axis=1)
+                    least = np.partition(tops, width - k, axis=1)[:, width - k] - slack
+                row, col = np.nonzero(rough >= least[:, None])
+                others = rough[row, col] > -np.inf
+                row, col = row[others], col[others]
+                exact = np.empty(len(row))
+                for at in range(0, len(row), pairs):
+                    part = slice(at, at + pairs)
+                    exact[part] = np.einsum("ij,ij->i", q[lo + row[part]], c[col[part]])
+                # Similarity descending, name ascending (candidates are in the order of names).
+                best = np.lexsort((col, -exact, row))
+                row, col, exact = row[best], col[best], exact[best]
+                kept = np.arange(len(row)) - np.searchsorted(row, row, "left") < k
+                found_q.append(qnames[lo + row[kept]])
+                found_c.append(cnames[col[kept]])
+                found_s.append(exact[kept])
+        empty = np.empty(0, dtype=object)
+        return pd.DataFrame({"display_name": pd.Series(np.concatenate([empty, *found_q]), dtype=object),
+                             "other": pd.Series(np.concatenate([empty, *found_c]), dtype=object),
+                             "similarity": pd.Series(np.concatenate([np.empty(0), *found_s]), dtype="float64")})
     return kernel
 
 
