@@ -14,7 +14,7 @@ from threadlens.operators.dedupe import current_comments, current_posts, post_ve
 from threadlens.operators.influence import reply_influence
 from threadlens.operators.merge import merge_by_key, merge_into_buckets, read_buckets
 from threadlens.operators.textsearch import mentions_join
-from threadlens.operators.topics import discussion_topics
+from threadlens.operators.topics import discussion_topics, word_vectors, word_weights
 from threadlens.plans import opinions, sentiment_reports
 from threadlens.sources.tables import read_table
 
@@ -120,3 +120,9 @@ def test_merges_rewrite_only_the_buckets_they_touch(spark, scratch, sf001):
     assert len(before - files()) == 1 and sorted(map(str, read_buckets(spark, table).select(raw.columns).collect())) == want
     merge_into_buckets(one.withColumn("num_comments", F.lit(10**9).cast("long")), table, ["id"], order, 16)
     assert read_buckets(spark, table).where("num_comments = 1000000000").count() == 1 and read_buckets(spark, table).count() == len(want)
+
+
+def test_topic_vectors_are_as_long_as_the_words_need(spark):
+    said = spark.createDataFrame([("a", ["red", "red", "sea"]), ("b", ["blue", "sea"]), ("c", ["sea"])], "id string, words array<string>")
+    vectors = {r["id"]: r["features"] for r in word_vectors(said, word_weights(said)).collect()}
+    assert {v.size for v in vectors.values()} == {2} and sorted(vectors["a"].toArray()) == [0.0, 1.0]

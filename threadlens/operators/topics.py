@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.session import ensure_checkpoint_dir
 
-#: Words share so many places in a vector, by hash; this bounds the memory that a topic's centre takes.
+#: The most places in a vector; this bounds the memory that a topic's centre takes. More words than that share them, by hash.
 PLACES = 1 << 17
 ROUNDS = 100
 SEEDS = 10
@@ -37,9 +37,18 @@ def word_weights(said: DataFrame) -> DataFrame:
     return weighed.select("id", "word", (F.col("weight") / length).alias("weight"))
 
 
-def word_vectors(said: DataFrame) -> DataFrame:
-    """``id, features``: the same weights as sparse vectors, in which few words share a place."""
-    counts = HashingTF(numFeatures=PLACES, inputCol="words", outputCol="counts").transform(said)
+def word_vectors(said: DataFrame, weights: DataFrame) -> DataFrame:
+    """``id, features``: the weights of ``word_weights`` as sparse vectors.
+
+    Each round of k-means sends all centres to Spark's driver, so the vectors are no longer than the words need. Each
+    word has a place of its own, unless there are more than ``PLACES``.
+    """
+    words = [row["word"] for row in weights.select("word").distinct().orderBy("word").limit(PLACES + 1).collect()]
+    if 0 < len(words) <= PLACES:
+        places = CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="counts")
+    else:
+        places = HashingTF(numFeatures=PLACES, inputCol="words", outputCol="counts")
+    counts = places.transform(said)
     seen = IDF(inputCol="counts").fit(counts)
     rarity = Vectors.dense([math.log(seen.numDocs / n) if n else 0.0 for n in seen.docFreq])
     weighed = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weighed").transform(counts)
@@ -57,7 +66,7 @@ def discussion_topics(texts: DataFrame, topics: int = 20, seed: int = 1) -> tupl
     ensure_checkpoint_dir(texts.sparkSession)
     said = texts.select("id", said_words(F.col("text")).alias("words")).repartition("id").sortWithinPartitions("id").checkpoint()
     weights = word_weights(said).checkpoint()
-    told = word_vectors(said).join(weights.select("id").distinct(), "id", "left_semi").sortWithinPartitions("id").checkpoint()
+    told = word_vectors(said, weights).join(weights.select("id").distinct(), "id", "left_semi").sortWithinPartitions("id").checkpoint()
     found = told.select("id", F.lit(1).alias("topic"))
     for shift in range(SEEDS if not told.isEmpty() else 0):
         model = KMeans(k=topics, maxIter=ROUNDS, tol=0.0, seed=seed + shift).fit(told)
