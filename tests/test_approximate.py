@@ -123,3 +123,14 @@ def test_equal_vectors_are_ranked_by_name():
     for i in range(300, 700, 40):
         scores = np.round(units @ units[i], 12)
         assert found[names[i]] == [names[j] for j in sorted(range(700), key=lambda j: (-scores[j], names[j])) if j != i][:10]
+
+
+def test_vectors_are_shuffled_once_for_approximate_neighbours(spark):
+    draw = np.random.default_rng(2)
+    rows = spark.createDataFrame([(f"c{i}", draw.normal(size=8).tolist()) for i in range(60)], "display_name string, embedding array<float>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        assert "SortMergeJoin" not in similarity.approximate_neighbours(rows)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -126,10 +126,9 @@ def _assign_kernel(centroids, probes: int):
     return assign
 
 
-def _blocks(rows: DataFrame, block: str, block_rows: int) -> DataFrame:
-    """Deal the rows of each ``_cell`` into blocks of about ``block_rows``."""
-    counts = rows.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"{block}_blocks"))
-    return rows.join(counts, "_cell").withColumn(block, F.pmod(F.xxhash64("display_name"), F.col(f"{block}_blocks")).cast("int"))
+def _blocks(rows: DataFrame, name: str, block_rows: int) -> DataFrame:
+    """Into how many blocks of about ``block_rows`` the rows of each ``_cell`` are dealt."""
+    return rows.groupBy("_cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
 
 
 def approximate_neighbours(communities: DataFrame, k: int = 10, seed: int = 7, block_rows: int = 16384) -> DataFrame:
@@ -162,11 +161,14 @@ def approximate_neighbours(communities: DataFrame, k: int = 10, seed: int = 7, b
         ).checkpoint()
         queries = assigned.select(F.explode("probes").alias("_cell"), "display_name", "embedding")
         members = assigned.select(F.col("home").alias("_cell"), "display_name", "embedding")
-        asking, asked = _blocks(queries, "_q", block_rows), _blocks(members, "_c", block_rows)
-        sizes = asking.groupBy("_cell").agg(F.max("_q_blocks").alias("_qs")).join(
-            asked.groupBy("_cell").agg(F.max("_c_blocks").alias("_cs")), "_cell")
-        left = asking.join(sizes, "_cell").withColumn("_c", F.explode(F.sequence(F.lit(0), F.col("_cs") - 1)))
-        right = asked.join(sizes, "_cell").withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)))
+        # One row per cell, so it is sent to all tasks, and the vectors are shuffled only once.
+        sizes = F.broadcast(_blocks(queries.select("_cell"), "_qs", block_rows).join(_blocks(members.select("_cell"), "_cs", block_rows), "_cell").checkpoint())
+
+        def block(count: str) -> F.Column:
+            return F.pmod(F.xxhash64("display_name"), F.col(count)).cast("int")
+
+        left = queries.join(sizes, "_cell").withColumn("_q", block("_qs")).withColumn("_c", F.explode(F.sequence(F.lit(0), F.col("_cs") - 1)))
+        right = members.join(sizes, "_cell").withColumn("_c", block("_cs")).withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)))
         # new names for old columns: both sides descend from the same rows
         columns = [F.col(c).alias(c) for c in ("_cell", "_q", "_c", "display_name", "embedding")]
         pairs = (left.select(columns).groupBy("_cell", "_q", "_c").cogroup(right.select(columns).groupBy("_cell", "_q", "_c"))
