@@ -126,3 +126,10 @@ def test_topic_vectors_are_as_long_as_the_words_need(spark):
     said = spark.createDataFrame([("a", ["red", "red", "sea"]), ("b", ["blue", "sea"]), ("c", ["sea"])], "id string, words array<string>")
     vectors = {r["id"]: r["features"] for r in word_vectors(said, word_weights(said)).collect()}
     assert {v.size for v in vectors.values()} == {2} and sorted(vectors["a"].toArray()) == [0.0, 1.0]
+
+
+def test_texts_are_lower_cased_once_and_not_for_each_pattern(spark):
+    texts, patterns = spark.createDataFrame([("Art",)], "text string"), spark.createDataFrame([("art",)], "topic string")
+    plan = mentions_join(texts, F.col("text"), patterns, F.col("topic"))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "NestedLoopJoin" in line]
+    assert joins and not any("lower(" in line for line in joins)
