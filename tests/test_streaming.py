@@ -71,6 +71,14 @@ def test_stream_equals_batch(spark, scratch):
     assert rejected == 1 + 3
 
 
+def test_files_in_subfolders_are_read(spark, scratch):
+    land(f"{scratch}/landing", DOCS[:2])
+    land(f"{scratch}/landing/more/below", DOCS[2:4])
+    stream = read_thread_stream(spark, f"{scratch}/landing", subfolders=True)
+    ingest_threads(stream, f"{scratch}/posts", f"{scratch}/comments", f"{scratch}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r["id"] for r in read_stream_table(spark, f"{scratch}/posts", POSTS_TABLE).collect()) == ["p0", "p1", "p2", "p3"]
+
+
 def test_crash_between_writes_then_restart(spark, scratch):
     land(f"{scratch}/landing", DOCS[:6])
     fired = []
